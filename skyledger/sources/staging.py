@@ -7,6 +7,7 @@ declared column, or names it differently, is rejected before any data is read.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,19 @@ def source_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
+def stream_location(path: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for streaming ``path``.
+
+    A file stream watches a folder; a source stored as one file is streamed from its folder with
+    a file-name filter, and a source stored as a folder of part files is streamed as is.
+    """
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        folder, name = os.path.split(local.rstrip("/"))
+        return folder, name
+    return path, None
+
+
 def read_extracts(spark: SparkSession, root: str, fmt: str = "parquet") -> Extracts:
     """Declared-schema readers for the four source tables found under ``root``."""
     tables = {name: read_declared(spark, source_path(root, name, fmt), schema, fmt)

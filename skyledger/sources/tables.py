@@ -41,8 +41,18 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def new_run_id() -> str:
-    """Sortable, unique run identifier."""
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    """Sortable, unique version identifier: nanosecond clock, then a random suffix."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def version_path(root: str, version: str) -> str:
+    return f"{root}/v={version}"
+
+
+def commit_version(spark: SparkSession, root: str, version: str, tables: list[str]) -> None:
+    """Make a fully written version visible to readers; written last."""
+    marker = spark.createDataFrame([(version, tables)], "version string, tables array<string>")
+    marker.coalesce(1).write.mode("overwrite").parquet(f"{root}/{_COMMITS}/commit={version}")
 
 
 def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
@@ -52,11 +62,10 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     Returns the version. Tables are written in the given order (dimensions before facts).
     """
     version = version or new_run_id()
-    base = f"{root}/v={version}"
+    base = version_path(root, version)
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{base}/{name}")
-    marker = spark.createDataFrame([(version, list(tables))], "version string, tables array<string>")
-    marker.coalesce(1).write.mode("overwrite").parquet(f"{root}/{_COMMITS}/version={version}")
+    commit_version(spark, root, version, list(tables))
     return version
 
 
@@ -76,4 +85,4 @@ def read_committed(spark: SparkSession, root: str, name: str, version: str | Non
     version = version or committed_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed table set under {root}")
-    return spark.read.parquet(f"{root}/v={version}/{name}")
+    return spark.read.parquet(f"{version_path(root, version)}/{name}")
