@@ -39,7 +39,8 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, fmt: str =
         by_name = {f.name: f for f in schema.fields}
         file_schema = StructType([by_name.get(c, StructField(c, StringType(), True)) for c in found])
         df = (spark.read.schema(file_schema)
-              .options(header=True, escape='"', multiLine=True, enforceSchema=False)
+              .options(header=True, escape='"', multiLine=True, enforceSchema=False,
+                       ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
               .csv(path))
     else:
         df = spark.read.schema(schema).parquet(path)
