@@ -35,25 +35,39 @@ def latest_versions(df: DataFrame, cell: Sequence[str] = SCREENING_CELL) -> Data
 
 
 def repeated_cells(df: DataFrame, cell: Sequence[str] = SCREENING_CELL) -> DataFrame:
-    """Cells published more than once, separating exact repeats from differing versions."""
-    return (df.groupBy(*cell).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"),
-        (F.count_distinct("value") + F.max(F.col("value").isNull().cast("long"))).alias("distinct_values"),
-        F.min("released_at").alias("first_released_at"),
-        F.max("released_at").alias("last_released_at"),
+    """Cells published more than once, separating exact repeats from differing versions.
+
+    Rows are clustered by cell once; the three aggregation levels below (whole row, then value,
+    then cell) all group by supersets of the cell, so they run without another shuffle.
+    """
+    per_row = (df.repartition(*cell).groupBy(*df.columns)
+               .agg(F.count(F.lit(1)).alias("__n"), F.min("released_at").alias("__t")))
+    per_value = per_row.groupBy(*cell, "value").agg(
+        F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__rows"),
+        F.min("__t").alias("__first"), F.max("__t").alias("__last"))
+    return (per_value.groupBy(*cell).agg(
+        F.sum("__n").alias("rows"),
+        F.sum("__rows").alias("distinct_rows"),
+        F.count(F.lit(1)).alias("distinct_values"),  # a null value is its own group
+        F.min("__first").alias("first_released_at"),
+        F.max("__last").alias("last_released_at"),
     ).where(F.col("rows") >= 2))
 
 
 def revisions(df: DataFrame, cell: Sequence[str] = SCREENING_CELL,
               group: Sequence[str] = ("geo", "ref_date")) -> DataFrame:
     """Per ``group``: cells with two or more distinct counted values, and the net change from
-    each cell's first counted value to its latest chosen value."""
-    counted = df.withColumn("__n", integer_part("value"))
-    per_cell = counted.groupBy(*cell).agg(
-        F.count_distinct("__n").alias("__values"),
-        F.min(F.when(F.col("__n").isNotNull(), F.struct("released_at", "__n"))).alias("__first"),
-        F.max(version_order()).alias("__latest"),
+    each cell's first counted value to its latest chosen value.
+
+    Rows are clustered by cell once, so the per-value and per-cell levels need no other shuffle.
+    """
+    per_value = (df.withColumn("__n", integer_part("value")).repartition(*cell)
+                 .groupBy(*cell, "__n").agg(F.min("released_at").alias("__t"),
+                                            F.max(version_order()).alias("__v")))
+    per_cell = per_value.groupBy(*cell).agg(
+        F.count("__n").alias("__values"),  # distinct counted values: one group each
+        F.min(F.when(F.col("__n").isNotNull(), F.struct("__t", "__n"))).alias("__first"),
+        F.max("__v").alias("__latest"),
     )
     revised = per_cell.where(F.col("__values") >= 2).select(
         *group, F.col("__first.__n").alias("first"),

@@ -35,8 +35,9 @@ from skyledger.specs import (
     STATUS_SUPPRESSED,
 )
 
-# Relative standard error asked of the distinct-count sketch (0.5%).
-DISTINCT_RSD = 0.005
+# Relative standard error asked of the distinct-count sketch: 0.75% gives 2^15 registers
+# (about 0.6% error), so a 2% tolerance is over three standard errors.
+DISTINCT_RSD = 0.0075
 # Accuracy of the quantile summary: rank error at most 1/accuracy of the row count.
 QUANTILE_ACCURACY = 100_000
 TREND_FIRST_KEY, TREND_LAST_KEY = 202405, 202604

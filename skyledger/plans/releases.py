@@ -39,6 +39,7 @@ CHANGE_WATERMARK = datetime(2025, 1, 1, tzinfo=timezone.utc)
 TOP_POINTS_YEAR = 2025
 TOP_POINTS = 20
 TOTAL_PASSENGERS = "Total passengers"
+CLEAN = "clean"
 QUARANTINE_COLUMNS = ("ref_date", "geo", "screening_point", "screened_traffic", "value", "released_at")
 
 
@@ -74,19 +75,25 @@ def classify_rows(monthly: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rows that cannot load, with their first failing check, written as ``screening_quarantine``;
-    the passing rows are written as ``screening_clean`` for loading."""
+    """Rows that cannot load, with their first failing check.
+
+    One pass writes every screening row once, partitioned by outcome: ``outcome=clean`` holds
+    the rows to load and every other partition is the quarantine, named by its reason.
+    """
     ex = read_extracts(spark, sf_dir)
     root = work_path(spark, "quarantine")
     version = new_run_id()
-    base = version_path(root, version)
-    classify_rows(ex.monthly, ex.airports).write.parquet(f"{base}/classified")
-    classified = spark.read.parquet(f"{base}/classified")
-    classified.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{base}/screening_clean")
-    bad = classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS, "reason")
-    bad.write.parquet(f"{base}/screening_quarantine")
-    commit_version(spark, root, version, ["screening_clean", "screening_quarantine"])
-    return read_committed(spark, root, "screening_quarantine", version)
+    outcome = F.coalesce(F.col("reason"), F.lit(CLEAN))
+    (classify_rows(ex.monthly, ex.airports).withColumn("outcome", outcome)
+     .write.partitionBy("outcome").parquet(f"{version_path(root, version)}/screening_rows"))
+    commit_version(spark, root, version, ["screening_rows"])
+    rows = read_committed(spark, root, "screening_rows", version)
+    return rows.where(F.col("outcome") != CLEAN).select(*QUARANTINE_COLUMNS, "reason")
+
+
+def clean_screening_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The rows that passed every check in the latest committed quarantine run under ``root``."""
+    return read_committed(spark, root, "screening_rows").where(F.col("outcome") == CLEAN).drop("reason", "outcome")
 
 
 def top_screening_points(spark: SparkSession, sf_dir: str, year: int = TOP_POINTS_YEAR,
