@@ -52,6 +52,19 @@ def month_key(label: Column | str, century: str = "fixed", pivot: int = CENTURY_
     return F.when(is_mon_yy(label), (year * 100 + month_number(label)).cast("int"))
 
 
+def month_key_of_valid(label: Column | str, century: str = "fixed", pivot: int = CENTURY_PIVOT) -> Column:
+    """``month_key`` for labels already known to be well formed (filter with ``is_mon_yy`` first),
+    so the pattern test runs once per row."""
+    yy = two_digit_year(label)
+    if century == "fixed":
+        year = F.lit(2000) + yy
+    elif century == "pivot":
+        year = F.when(yy >= pivot, F.lit(1900) + yy).otherwise(F.lit(2000) + yy)
+    else:
+        raise ValueError(f"unknown century rule: {century!r}")
+    return (year * 100 + month_number(label)).cast("int")
+
+
 def century_dependent(label: Column | str, pivot: int = CENTURY_PIVOT) -> Column:
     """True for well-formed labels whose year differs between the two century rules."""
     return is_mon_yy(label) & (two_digit_year(label) >= pivot)

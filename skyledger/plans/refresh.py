@@ -73,8 +73,9 @@ def refresh(spark: SparkSession, ex: Extracts, root: str) -> DataFrame:
     if repeated or nulls:
         raise StarValidationError(f"refresh {version} not committed: repeated keys {repeated}, nulls {nulls}")
 
-    star = Star(written["dim_airport"], written["dim_date"], written["fact_airport_annual"],
-                written["fact_airport_monthly"], written["fact_airline_monthly"])
+    star = Star(dim_airport=written["dim_airport"], dim_date=written["dim_date"],
+                annual=written["fact_airport_annual"], monthly=written["fact_airport_monthly"],
+                airline=written["fact_airline_monthly"])
     quality_report(star, ex.annual).write.parquet(f"{base}/data_quality_report")
     commit_version(spark, root, version, [spec.name for spec in STAR_ORDER] + ["data_quality_report"])
     return _row_counts(spark, {spec.name: read_committed(spark, root, spec.name, version) for spec in STAR_ORDER})

@@ -9,12 +9,10 @@ pre-combined on the map side before the only shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.periods import month_key, year_key
+from skyledger.functions.periods import is_mon_yy, month_key, month_key_of_valid, year_key
 from skyledger.functions.values import decimal_value, integer_part
 from skyledger.operators.calendar import calendar_attributes, month_spine
 from skyledger.operators.keys import assign_surrogate_ids
@@ -85,19 +83,27 @@ def annual_fact(annual: DataFrame, airports: DataFrame) -> DataFrame:
 
 def monthly_counted(monthly: DataFrame) -> DataFrame:
     """Screening rows with a month key, reduced to the columns the monthly fact reads."""
-    return (monthly.select("geo", month_key("ref_date", "fixed").alias("date_key"), "screened_traffic",
-                           integer_part("value").alias("__int"))
-            .where(F.col("date_key").isNotNull()))
+    return (monthly.where(is_mon_yy("ref_date"))
+            .select("geo", month_key_of_valid("ref_date", "fixed").alias("date_key"), "screened_traffic",
+                    integer_part("value").alias("__int")))
 
 
-def monthly_fact_from_counted(counted: DataFrame, airports: DataFrame) -> DataFrame:
-    """Airport-month fact from keyed screening rows: six measures summed over screening points."""
-    per_name = pivot_metrics(counted, ["geo", "date_key"], "screened_traffic", MONTHLY_MEASURES,
-                             _integral(MONTHLY_MEASURES))
+def monthly_per_name(counted: DataFrame) -> DataFrame:
+    """Six screening measures per (area name, month), summed over screening points; every name."""
+    return pivot_metrics(counted, ["geo", "date_key"], "screened_traffic", MONTHLY_MEASURES,
+                         _integral(MONTHLY_MEASURES))
+
+
+def monthly_fact_from_per_name(per_name: DataFrame, airports: DataFrame) -> DataFrame:
     joined = attach_dimension(per_name, bounded_broadcast(airports), "geo", "geo_name_monthly", ["airport_id"])
     return conform_to_spec(joined, FACT_AIRPORT_MONTHLY).drop("fact_id")
 
 
+def monthly_fact_from_counted(counted: DataFrame, airports: DataFrame) -> DataFrame:
+    """Airport-month fact from keyed screening rows: six measures summed over screening points."""
+    return monthly_fact_from_per_name(monthly_per_name(counted), airports)
+
+
 def monthly_fact(monthly: DataFrame, airports: DataFrame) -> DataFrame:
     """Airport-month fact (without ``fact_id``) over every keyed month, no date filter."""
     return monthly_fact_from_counted(monthly_counted(monthly), airports)
@@ -122,15 +128,53 @@ def airline_fact(airline: DataFrame) -> DataFrame:
     return airline_history(airline).where(F.col("date_key") >= CALENDAR_START_KEY)
 
 
-@dataclass(frozen=True)
 class Star:
-    """The five star-schema tables, facts without surrogate ids."""
+    """The five star-schema tables, facts without surrogate ids.
 
-    dim_airport: DataFrame
-    dim_date: DataFrame
-    annual: DataFrame
-    monthly: DataFrame
-    airline: DataFrame
+    Built from extracts, each table is planned on first use, so a job opens only the sources it
+    needs; the calendar's last month comes from the same per-name monthly aggregate as the
+    monthly fact (every keyed row of any name or label is in it), so a plan using both scans the
+    screening extract once. Tables can also be given directly, for instance as written tables.
+    """
+
+    _TABLES = ("dim_airport", "dim_date", "annual", "monthly", "airline")
+
+    def __init__(self, ex: Extracts | None = None, **tables: DataFrame):
+        unknown = set(tables) - set(self._TABLES)
+        if unknown:
+            raise TypeError(f"unknown star tables: {sorted(unknown)}")
+        self._ex = ex
+        self._frames: dict[str, DataFrame] = dict(tables)
+
+    def _monthly_per_name(self) -> DataFrame:
+        if "__per_name" not in self._frames:
+            self._frames["__per_name"] = monthly_per_name(monthly_counted(self._ex.monthly))
+        return self._frames["__per_name"]
+
+    def _build(self, name: str) -> DataFrame:
+        ex = self._ex
+        if ex is None:
+            raise ValueError(f"no table or extracts for {name}")
+        if name == "dim_airport":
+            return dim_airport(ex.airports)
+        if name == "dim_date":
+            return calendar_attributes(month_spine(self._monthly_per_name(), "date_key", CALENDAR_START_KEY))
+        if name == "annual":
+            return annual_fact(ex.annual, ex.airports)
+        if name == "monthly":
+            return monthly_fact_from_per_name(self._monthly_per_name(), ex.airports)
+        return airline_fact(ex.airline)
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = self._build(name)
+        return self._frames[name]
+
+    dim_airport = property(lambda self: self._get("dim_airport"))
+    dim_date = property(lambda self: self._get("dim_date"))
+    annual = property(lambda self: self._get("annual"))
+    monthly = property(lambda self: self._get("monthly"))
+    airline = property(lambda self: self._get("airline"))
 
     def tables(self) -> dict[str, DataFrame]:
         return {"dim_airport": self.dim_airport, "dim_date": self.dim_date,
@@ -139,13 +183,7 @@ class Star:
 
 
 def build_star(ex: Extracts) -> Star:
-    return Star(
-        dim_airport=dim_airport(ex.airports),
-        dim_date=dim_date(ex.monthly),
-        annual=annual_fact(ex.annual, ex.airports),
-        monthly=monthly_fact(ex.monthly, ex.airports),
-        airline=airline_fact(ex.airline),
-    )
+    return Star(ex)
 
 
 def with_fact_id(fact: DataFrame, spec: TableSpec) -> DataFrame:

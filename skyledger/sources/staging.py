@@ -8,7 +8,6 @@ declared column, or names it differently, is rejected before any data is read.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -47,14 +46,46 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, fmt: str =
     return df.select(*schema.fieldNames())
 
 
-@dataclass(frozen=True)
 class Extracts:
-    """The three long-format extracts and the airport lookup."""
+    """The three long-format extracts and the airport lookup under ``root``.
 
-    annual: DataFrame
-    monthly: DataFrame
-    airline: DataFrame
-    airports: DataFrame
+    Each table is opened (and its columns checked) on first use, so a job touches only the
+    sources it reads. Frames can also be given directly, for tables built in memory.
+    """
+
+    _NAMES = {"annual": "annual_traffic", "monthly": "screened_monthly",
+              "airline": "airline_monthly", "airports": "airports"}
+
+    def __init__(self, annual: DataFrame | None = None, monthly: DataFrame | None = None,
+                 airline: DataFrame | None = None, airports: DataFrame | None = None, *,
+                 spark: SparkSession | None = None, root: str | None = None, fmt: str = "parquet"):
+        self._frames = {"annual": annual, "monthly": monthly, "airline": airline, "airports": airports}
+        self._spark, self._root, self._fmt = spark, root, fmt
+
+    def _get(self, attr: str) -> DataFrame:
+        if self._frames[attr] is None:
+            if self._spark is None or self._root is None:
+                raise ValueError(f"no source for {self._NAMES[attr]}")
+            name = self._NAMES[attr]
+            self._frames[attr] = read_declared(self._spark, source_path(self._root, name, self._fmt),
+                                               SOURCE_SCHEMAS[name], self._fmt)
+        return self._frames[attr]
+
+    @property
+    def annual(self) -> DataFrame:
+        return self._get("annual")
+
+    @property
+    def monthly(self) -> DataFrame:
+        return self._get("monthly")
+
+    @property
+    def airline(self) -> DataFrame:
+        return self._get("airline")
+
+    @property
+    def airports(self) -> DataFrame:
+        return self._get("airports")
 
     def by_name(self) -> dict[str, DataFrame]:
         return {"annual_traffic": self.annual, "screened_monthly": self.monthly,
@@ -80,7 +111,4 @@ def stream_location(path: str) -> tuple[str, str | None]:
 
 def read_extracts(spark: SparkSession, root: str, fmt: str = "parquet") -> Extracts:
     """Declared-schema readers for the four source tables found under ``root``."""
-    tables = {name: read_declared(spark, source_path(root, name, fmt), schema, fmt)
-              for name, schema in SOURCE_SCHEMAS.items()}
-    return Extracts(annual=tables["annual_traffic"], monthly=tables["screened_monthly"],
-                    airline=tables["airline_monthly"], airports=tables["airports"])
+    return Extracts(spark=spark, root=root, fmt=fmt)

@@ -56,7 +56,8 @@ def test_refresh_is_repeatable(spark, data_root, scratch):
 def test_refresh_blocks_repeated_keys(spark, data_root, scratch):
     ex = read_extracts(spark, f"{data_root}/sf0.001")
     first_id = ex.airports.agg(F.min("airport_id")).first()[0]
-    doubled = Extracts(ex.annual, ex.monthly, ex.airline, ex.airports.unionByName(ex.airports.where(F.col("airport_id") == first_id)))
+    doubled = Extracts(ex.annual, ex.monthly, ex.airline,
+                       ex.airports.unionByName(ex.airports.where(F.col("airport_id") == first_id)))
     root = f"{scratch}/star_bad"
     with pytest.raises(StarValidationError):
         refresh(spark, doubled, root)
