@@ -54,6 +54,14 @@ def grain_summary(df: DataFrame, grain: Sequence[str], table_name: str) -> DataF
              (F.col("rows") - F.col("grain_values")).alias("surplus_rows"))
 
 
+def attach_scalars(df: DataFrame, *scalars: DataFrame) -> DataFrame:
+    """Add the columns of one-row frames to every row of ``df`` (an equi-join on a constant key)."""
+    out = df.withColumn("__one", F.lit(1))
+    for s in scalars:
+        out = out.join(F.broadcast(s.withColumn("__one", F.lit(1))), "__one", "left")  # one row
+    return out.drop("__one")
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

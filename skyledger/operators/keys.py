@@ -13,12 +13,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.sources.tables import shared_dir
+
 
 def assign_surrogate_ids(df: DataFrame, grain: Sequence[str], id_col: str = "fact_id",
-                         buckets: int | None = None) -> DataFrame:
-    """Add ``id_col`` holding 1..n, each value once, as the first column."""
+                         buckets: int | None = None, materialize: bool = True) -> DataFrame:
+    """Add ``id_col`` holding 1..n, each value once, as the first column.
+
+    Numbering reads its input twice (bucket sizes, then numbers), so by default the input is
+    first checkpointed into the shared checkpoint folder: an aggregated fact is small, and
+    neither pass recomputes it from the extract it came from.
+    """
     spark = df.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if materialize:
+        shared_dir(spark)  # makes sure a checkpoint folder is set
+        df = df.checkpoint(eager=True)
     numbered = (df.withColumn("__bucket", F.pmod(F.xxhash64(*grain), F.lit(buckets)))
                 .withColumn("__rn", F.row_number().over(
                     Window.partitionBy("__bucket").orderBy(*[F.col(c).asc_nulls_first() for c in grain]))))

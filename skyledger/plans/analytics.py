@@ -21,7 +21,7 @@ from skyledger.operators.raking import rake
 from skyledger.operators.reshape import attach_dimension, bounded_broadcast, pivot_metrics
 from skyledger.operators.seasonal import decompose, linear_fit, robust_scores
 from skyledger.plans.recovery import recovery_rows, route_mix_rows, same_month_recovery_rows
-from skyledger.plans.star import annual_fact, dim_airport, monthly_fact
+from skyledger.plans.star import build_star, dim_airport
 from skyledger.sources.staging import read_extracts
 from skyledger.specs import (
     ANNUAL_FIRST_YEAR,
@@ -66,7 +66,7 @@ def approx_distinct_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_median_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lower median of airport recovery rates per year, from a quantile summary."""
     ex = read_extracts(spark, sf_dir)
-    rec = recovery_rows(annual_fact(ex.annual, ex.airports), dim_airport(ex.airports))
+    rec = recovery_rows(build_star(ex).annual, dim_airport(ex.airports))
     return (rec.where(F.col("recovery_pct").isNotNull()).groupBy("year").agg(
         F.count(F.lit(1)).alias("airports"),
         F.percentile_approx("recovery_pct", 0.5, QUANTILE_ACCURACY).cast("double").alias("median_recovery_pct")))
@@ -75,7 +75,7 @@ def approx_median_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_monthly_pax_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """10th, 50th and 90th percentiles of airport monthly passengers, per month."""
     ex = read_extracts(spark, sf_dir)
-    fact = monthly_fact(ex.monthly, ex.airports).where(F.col("total_pax").isNotNull())
+    fact = build_star(ex).monthly.where(F.col("total_pax").isNotNull())
     q = F.percentile_approx("total_pax", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
     return (fact.groupBy("date_key").agg(F.count(F.lit(1)).alias("airports"), q.alias("__q"))
             .select("date_key", "airports", *[F.col("__q")[i].cast("double").alias(n)
@@ -87,7 +87,7 @@ def approx_monthly_pax_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def recovery_trend_projection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Least-squares line through each airport's same-month recovery over two recent years."""
     ex = read_extracts(spark, sf_dir)
-    rec = same_month_recovery_rows(monthly_fact(ex.monthly, ex.airports))
+    rec = same_month_recovery_rows(build_star(ex).monthly)
     points = (rec.where(F.col("recovery_pct").isNotNull()
                         & F.col("date_key").between(TREND_FIRST_KEY, TREND_LAST_KEY))
               .select("airport_id", (month_index("date_key") - month_index(F.lit(TREND_FIRST_KEY))).alias("x"),
@@ -106,7 +106,7 @@ def seasonal_rows(monthly: DataFrame, measure: str = "total_pax") -> DataFrame:
 def seasonal_adjustment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly passengers per airport with trend, seasonal factor and seasonally adjusted value."""
     ex = read_extracts(spark, sf_dir)
-    out = seasonal_rows(monthly_fact(ex.monthly, ex.airports))
+    out = seasonal_rows(build_star(ex).monthly)
     return out.select("airport_id", "date_key", "total_pax", F.col("trend").alias("trend_pax"),
                       "seasonal_factor", F.col("adjusted").alias("adjusted_pax"))
 
@@ -140,7 +140,7 @@ def forecast_monthly_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Twelve months ahead per airport: linear trend of the adjusted series times seasonality,
     against the same month of 2019."""
     ex = read_extracts(spark, sf_dir)
-    return forecast_rows(monthly_fact(ex.monthly, ex.airports))
+    return forecast_rows(build_star(ex).monthly)
 
 
 def suppressed_cells(monthly_extract: DataFrame, airports: DataFrame) -> DataFrame:
@@ -157,8 +157,7 @@ def traffic_anomaly_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Airport-months whose screened traffic departs from trend x seasonality by a robust
     z-score above the threshold; months with suppressed cells are reported but not flagged."""
     ex = read_extracts(spark, sf_dir)
-    fact = monthly_fact(ex.monthly, ex.airports)
-    parts = seasonal_rows(fact, "total_screened")
+    parts = seasonal_rows(build_star(ex).monthly, "total_screened")
     expected = F.col("trend") * F.col("seasonal_factor")
     resid = parts.where(expected > 0).withColumn("expected_screened", expected).withColumn(
         "residual", F.log(F.col("total_screened") / F.col("expected_screened")))
@@ -177,7 +176,7 @@ def cluster_airports_by_route_mix(spark: SparkSession, sf_dir: str, k: int = CLU
                                   year: int = CLUSTER_YEAR) -> DataFrame:
     """k-means over route shares and recovery of one year; clusters named by their centres."""
     ex = read_extracts(spark, sf_dir)
-    annual = annual_fact(ex.annual, ex.airports)
+    annual = build_star(ex).annual
     dim = dim_airport(ex.airports)
     mix = route_mix_rows(annual).where(F.col("year") == year)
     rec = recovery_rows(annual, dim).where(F.col("year") == year).select("airport_id", "iata_code", "recovery_pct")

@@ -15,6 +15,7 @@ from skyledger.functions.names import loose_name
 from skyledger.functions.periods import century_dependent, is_mon_yy, month_key, year_key
 from skyledger.functions.values import has_fraction, is_blank, is_junk, is_number
 from skyledger.operators.checks import (
+    attach_scalars,
     duplicate_keys,
     grain_summary,
     null_counts,
@@ -54,7 +55,7 @@ def missing_airport_months(star: Star) -> DataFrame:
     a = _count(star.dim_airport, "a")
     d = _count(star.dim_date, "d")
     f = _count(star.monthly, "f")
-    return a.crossJoin(d).crossJoin(f).select(
+    return attach_scalars(a, d, f).select(
         (F.col("a") * F.col("d") - F.col("f")).alias("missing_airport_month_rows"))
 
 
@@ -62,7 +63,7 @@ def missing_airport_years(star: Star) -> DataFrame:
     """Airports x six years - annual fact rows, net."""
     a = _count(star.dim_airport, "a")
     f = _count(star.annual, "f")
-    return a.crossJoin(f).select(
+    return attach_scalars(a, f).select(
         (F.col("a") * ANNUAL_YEARS_EXPECTED - F.col("f")).alias("missing_airport_year_rows"))
 
 

@@ -19,8 +19,9 @@ from skyledger.operators.measures import (
     with_prior,
     with_same_month_baseline,
 )
+from skyledger.operators.checks import attach_scalars
 from skyledger.operators.reshape import bounded_broadcast
-from skyledger.plans.star import Star, airline_fact, annual_fact, build_star, dim_airport, monthly_fact
+from skyledger.plans.star import Star, build_star, dim_airport
 from skyledger.sources.staging import Extracts, read_extracts
 from skyledger.specs import AIRLINE_ADDITIVE, BASELINE_YEAR, SECTORS
 
@@ -130,11 +131,11 @@ def scorecard_rows(annual: DataFrame, dim: DataFrame, year: int = SCORECARD_YEAR
               .select(F.col("recovery_pct").alias("system_recovery_pct")))
     system_one = system.agg(F.max("system_recovery_pct").alias("system_recovery_pct"))  # exactly one row
     cities = bounded_broadcast(dim.select("airport_id", "city"))
-    return (rec.where(F.col("year") == year)
+    rows = (rec.where(F.col("year") == year)
             .join(yoy, ["airport_id", "year"], "left")
             .join(ranks, ["airport_id", "year"], "left")
-            .join(cities, "airport_id", "left")
-            .crossJoin(system_one)
+            .join(cities, "airport_id", "left"))
+    return (attach_scalars(rows, system_one)
             .select("airport_id", "iata_code", "city", "total_pax", "baseline_pax", "recovery_pct",
                     "yoy_pct", "rank", "system_recovery_pct"))
 
@@ -213,7 +214,7 @@ def load_factor_rows(airline: DataFrame) -> DataFrame:
                     F.min("load_factor").alias("min_load_factor"),
                     F.max("load_factor").alias("max_load_factor")))
     base = per_year.where(F.col("year") == BASELINE_YEAR).agg(F.max("avg_load_factor").alias("baseline_avg"))
-    return (per_year.crossJoin(base)
+    return (attach_scalars(per_year, base)
             .select("*", (F.col("avg_load_factor") - F.col("baseline_avg")).alias("change_points")))
 
 
@@ -230,12 +231,12 @@ def airline_performance_rows(airline: DataFrame) -> DataFrame:
 
 def _annual(spark: SparkSession, sf_dir: str) -> tuple[Extracts, DataFrame]:
     ex = read_extracts(spark, sf_dir)
-    return ex, annual_fact(ex.annual, ex.airports)
+    return ex, build_star(ex).annual
 
 
 def _monthly(spark: SparkSession, sf_dir: str) -> tuple[Extracts, DataFrame]:
     ex = read_extracts(spark, sf_dir)
-    return ex, monthly_fact(ex.monthly, ex.airports)
+    return ex, build_star(ex).monthly
 
 
 def fixed_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -322,12 +323,12 @@ def report_airport_detail(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def airline_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return airline_recovery_rows(airline_fact(read_extracts(spark, sf_dir).airline))
+    return airline_recovery_rows(build_star(read_extracts(spark, sf_dir)).airline)
 
 
 def load_factor_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return load_factor_rows(airline_fact(read_extracts(spark, sf_dir).airline))
+    return load_factor_rows(build_star(read_extracts(spark, sf_dir)).airline)
 
 
 def report_airline_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return airline_performance_rows(airline_fact(read_extracts(spark, sf_dir).airline))
+    return airline_performance_rows(build_star(read_extracts(spark, sf_dir)).airline)

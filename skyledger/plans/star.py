@@ -18,7 +18,7 @@ from skyledger.operators.calendar import calendar_attributes, month_spine
 from skyledger.operators.keys import assign_surrogate_ids
 from skyledger.operators.reshape import attach_dimension, bounded_broadcast, pivot_metrics
 from skyledger.sources.staging import Extracts, read_extracts
-from skyledger.sources.tables import publish_tables, read_committed, work_path
+from skyledger.sources.tables import publish_tables, read_committed, shared_dir, work_path
 from skyledger.specs import (
     AIRLINE_DOUBLE_MEASURES,
     AIRLINE_MEASURES,
@@ -132,23 +132,33 @@ class Star:
     """The five star-schema tables, facts without surrogate ids.
 
     Built from extracts, each table is planned on first use, so a job opens only the sources it
-    needs; the calendar's last month comes from the same per-name monthly aggregate as the
-    monthly fact (every keyed row of any name or label is in it), so a plan using both scans the
-    screening extract once. Tables can also be given directly, for instance as written tables.
+    needs. Jobs read a fact several times (counts, checks, baselines), each time needing other
+    columns, so the small aggregated results are checkpointed once into the shared checkpoint
+    folder: the per-name monthly aggregate (which also gives the calendar's last month, since
+    every keyed row of any name or label is in it) and the annual and airline facts. The
+    extracts are then scanned once per job however many times a fact is used. Tables can also be
+    given directly, for instance as written tables.
     """
 
     _TABLES = ("dim_airport", "dim_date", "annual", "monthly", "airline")
 
-    def __init__(self, ex: Extracts | None = None, **tables: DataFrame):
+    def __init__(self, ex: Extracts | None = None, materialize: bool = True, **tables: DataFrame):
         unknown = set(tables) - set(self._TABLES)
         if unknown:
             raise TypeError(f"unknown star tables: {sorted(unknown)}")
         self._ex = ex
+        self._materialize = materialize
         self._frames: dict[str, DataFrame] = dict(tables)
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self._materialize:
+            return df
+        shared_dir(df.sparkSession)  # makes sure a checkpoint folder is set
+        return df.checkpoint(eager=True)
+
     def _monthly_per_name(self) -> DataFrame:
         if "__per_name" not in self._frames:
-            self._frames["__per_name"] = monthly_per_name(monthly_counted(self._ex.monthly))
+            self._frames["__per_name"] = self._keep(monthly_per_name(monthly_counted(self._ex.monthly)))
         return self._frames["__per_name"]
 
     def _build(self, name: str) -> DataFrame:
@@ -160,21 +170,35 @@ class Star:
         if name == "dim_date":
             return calendar_attributes(month_spine(self._monthly_per_name(), "date_key", CALENDAR_START_KEY))
         if name == "annual":
-            return annual_fact(ex.annual, ex.airports)
+            return self._keep(annual_fact(ex.annual, ex.airports))
         if name == "monthly":
             return monthly_fact_from_per_name(self._monthly_per_name(), ex.airports)
-        return airline_fact(ex.airline)
+        return self._keep(airline_fact(ex.airline))
 
     def _get(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = self._build(name)
         return self._frames[name]
 
-    dim_airport = property(lambda self: self._get("dim_airport"))
-    dim_date = property(lambda self: self._get("dim_date"))
-    annual = property(lambda self: self._get("annual"))
-    monthly = property(lambda self: self._get("monthly"))
-    airline = property(lambda self: self._get("airline"))
+    @property
+    def dim_airport(self) -> DataFrame:
+        return self._get("dim_airport")
+
+    @property
+    def dim_date(self) -> DataFrame:
+        return self._get("dim_date")
+
+    @property
+    def annual(self) -> DataFrame:
+        return self._get("annual")
+
+    @property
+    def monthly(self) -> DataFrame:
+        return self._get("monthly")
+
+    @property
+    def airline(self) -> DataFrame:
+        return self._get("airline")
 
     def tables(self) -> dict[str, DataFrame]:
         return {"dim_airport": self.dim_airport, "dim_date": self.dim_date,
@@ -182,8 +206,8 @@ class Star:
                 "fact_airline_monthly": self.airline}
 
 
-def build_star(ex: Extracts) -> Star:
-    return Star(ex)
+def build_star(ex: Extracts, materialize: bool = True) -> Star:
+    return Star(ex, materialize)
 
 
 def with_fact_id(fact: DataFrame, spec: TableSpec) -> DataFrame:
