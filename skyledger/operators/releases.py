@@ -6,7 +6,8 @@ The latest version of a cell is the row with the greatest release time; among ro
 the same instant, the greatest value text in binary order wins, a null value lowest.
 
 Every operator here groups by the cell, so work spreads over as many tasks as there are cells;
-a busy airport has many cells, not one large one.
+a busy airport has many cells, not one large one. Aggregations combine on the map side before
+they shuffle, so a cell with very many copies is reduced to a few rows per task first.
 """
 
 from __future__ import annotations
@@ -37,14 +38,16 @@ def latest_versions(df: DataFrame, cell: Sequence[str] = SCREENING_CELL) -> Data
 def repeated_cells(df: DataFrame, cell: Sequence[str] = SCREENING_CELL) -> DataFrame:
     """Cells published more than once, separating exact repeats from differing versions.
 
-    Rows are clustered by cell once; the three aggregation levels below (whole row, then value,
-    then cell) all group by supersets of the cell, so they run without another shuffle.
+    Exact copies are collapsed first by an aggregation over whole rows, combined on the map side
+    before its shuffle, so even a cell republished millions of times reaches the next step as its
+    few distinct rows. Those are clustered by cell once; the value and cell levels then group by
+    supersets of the cell and need no further shuffle.
     """
-    per_row = (df.repartition(*cell).groupBy(*df.columns)
-               .agg(F.count(F.lit(1)).alias("__n"), F.min("released_at").alias("__t")))
+    per_row = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+               .repartition(*cell))
     per_value = per_row.groupBy(*cell, "value").agg(
         F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__rows"),
-        F.min("__t").alias("__first"), F.max("__t").alias("__last"))
+        F.min("released_at").alias("__first"), F.max("released_at").alias("__last"))
     return (per_value.groupBy(*cell).agg(
         F.sum("__n").alias("rows"),
         F.sum("__rows").alias("distinct_rows"),
@@ -59,9 +62,10 @@ def revisions(df: DataFrame, cell: Sequence[str] = SCREENING_CELL,
     """Per ``group``: cells with two or more distinct counted values, and the net change from
     each cell's first counted value to its latest chosen value.
 
-    Rows are clustered by cell once, so the per-value and per-cell levels need no other shuffle.
+    The first level groups by (cell, counted value) with map-side combining, so repeated copies
+    shrink before any shuffle; the cell level then sees one row per distinct value.
     """
-    per_value = (df.withColumn("__n", integer_part("value")).repartition(*cell)
+    per_value = (df.withColumn("__n", integer_part("value"))
                  .groupBy(*cell, "__n").agg(F.min("released_at").alias("__t"),
                                             F.max(version_order()).alias("__v")))
     per_cell = per_value.groupBy(*cell).agg(

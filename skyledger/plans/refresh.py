@@ -50,6 +50,13 @@ def stage(spark: SparkSession, ex: Extracts, root: str) -> DataFrame:
     return counts.join(F.broadcast(widths), "table_name").select("table_name", "row_count", "column_count")
 
 
+def reset_star_schema(spark: SparkSession, root: str) -> str:
+    """Commit an empty, typed version of the five tables under ``root``: the schema with no rows,
+    which readers see until the next refresh commits. Returns the version."""
+    empty = {spec.name: spark.createDataFrame([], spec.schema) for spec in STAR_ORDER}
+    return publish_tables(spark, root, empty)
+
+
 def star_tables(star: Star) -> dict[str, DataFrame]:
     return {
         "dim_airport": conform_to_spec(star.dim_airport, DIM_AIRPORT),

@@ -26,3 +26,13 @@ def test_filters_reach_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(ref_date), GreaterThanOrEqual(ref_date,2019), LessThanOrEqual(ref_date,2024)" in annual
     airline = _plan(airline_fact(ex.airline))
     assert "EqualTo(geo,Canada)" in airline
+
+
+def test_release_views_combine_before_shuffling(spark, data_root):
+    from skyledger.operators.releases import latest_versions, repeated_cells, revisions
+
+    ex = read_extracts(spark, f"{data_root}/sf0.01")
+    for df in (repeated_cells(ex.monthly), revisions(ex.monthly), latest_versions(ex.monthly)):
+        plan = _plan(df)
+        deepest = plan.rfind("Exchange hashpartitioning")
+        assert "partial_" in plan[deepest:], plan  # map-side combining under the first shuffle

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import as_multiset
-from skyledger.plans.refresh import StarValidationError, refresh, stage
+from skyledger.plans.refresh import StarValidationError, refresh, reset_star_schema, stage
 from skyledger.sources.staging import Extracts, SchemaMismatch, read_declared, read_extracts
-from skyledger.sources.tables import committed_version, read_committed
+from skyledger.sources.tables import committed_version, read_committed, version_path
 from skyledger.specs import ANNUAL_SCHEMA
 
 
@@ -62,3 +62,17 @@ def test_refresh_blocks_repeated_keys(spark, data_root, scratch):
     with pytest.raises(StarValidationError):
         refresh(spark, doubled, root)
     assert committed_version(spark, root) is None
+
+
+def test_reset_and_interrupted_refresh(spark, data_root, scratch):
+    ex = read_extracts(spark, f"{data_root}/sf0.001")
+    root = f"{scratch}/star_restart"
+    empty = reset_star_schema(spark, root)
+    assert read_committed(spark, root, "fact_airport_monthly").count() == 0
+    assert read_committed(spark, root, "dim_date").columns[0] == "date_key"
+    # a refresh stopped after writing part of its tables leaves an uncommitted folder
+    ex.airports.write.parquet(f"{version_path(root, 'zz-stopped')}/dim_airport")
+    assert committed_version(spark, root) == empty
+    refresh(spark, ex, root)
+    assert committed_version(spark, root) not in (empty, "zz-stopped")
+    assert read_committed(spark, root, "fact_airport_monthly").count() > 0

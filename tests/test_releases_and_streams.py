@@ -108,3 +108,19 @@ def test_late_rows_boundary(spark):
     ])
     got = {(r.date_key, r.late_rows, r.max_delay_days) for r in late_rows(df).collect()}
     assert got == {(202001, 1, 90), (202012, 1, 151)}
+
+
+def test_hot_cell_with_many_copies(spark):
+    # made-up extract where one cell is republished thousands of times
+    hot = [("Mar-21", "Hub", "Main", "Total passengers", "100", None, T1)] * 3000
+    hot += [("Mar-21", "Hub", "Main", "Total passengers", "120", None, T2)] * 1000
+    cold = [("Mar-21", f"Small {i}", "Main", "Total passengers", str(i), None, T1) for i in range(50)]
+    df = _rows(spark, hot + cold)
+    from skyledger.operators.releases import repeated_cells, revisions
+
+    rep = {r.geo: (r.rows, r.distinct_rows, r.distinct_values) for r in repeated_cells(df).collect()}
+    assert rep == {"Hub": (4000, 2, 2)}
+    rev = {r.geo: (r.revised_cells, r.net_change) for r in revisions(df).collect()}
+    assert rev == {"Hub": (1, 20)}
+    latest = {r.geo: (r.value, r.versions) for r in latest_versions(df).where("geo = 'Hub'").collect()}
+    assert latest == {"Hub": ("120", 4000)}
