@@ -210,7 +210,9 @@ def load_factor_rows(airline: DataFrame) -> DataFrame:
     per_year = (airline.select(key_year("date_key").alias("year"), "load_factor")
                 .groupBy("year").agg(
                     F.count("load_factor").cast("int").alias("months"),
-                    F.avg("load_factor").alias("avg_load_factor"),
+                    # exact decimal sum, then one division: independent of summation order
+                    (F.sum(F.col("load_factor").cast("decimal(38,6)")).cast("double")
+                     / F.count("load_factor")).alias("avg_load_factor"),
                     F.min("load_factor").alias("min_load_factor"),
                     F.max("load_factor").alias("max_load_factor")))
     base = per_year.where(F.col("year") == BASELINE_YEAR).agg(F.max("avg_load_factor").alias("baseline_avg"))

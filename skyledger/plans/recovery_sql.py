@@ -177,7 +177,7 @@ FROM j GROUP BY year, measure"""
 LOAD_FACTOR_SQL = f"""
 WITH {STAR_CTES},
 y AS (SELECT CAST(date_key // 100 AS INTEGER) AS year, CAST(count(load_factor) AS INTEGER) AS months,
-             avg(load_factor) AS avg_load_factor, min(load_factor) AS min_load_factor, max(load_factor) AS max_load_factor
+             CAST(sum(CAST(load_factor AS DECIMAL(38,6))) AS DOUBLE) / count(load_factor) AS avg_load_factor, min(load_factor) AS min_load_factor, max(load_factor) AS max_load_factor
       FROM fact_airline_monthly GROUP BY date_key // 100)
 SELECT y.*, b.avg_load_factor AS baseline_avg, y.avg_load_factor - b.avg_load_factor AS change_points
 FROM y LEFT JOIN y b ON b.year = 2019"""

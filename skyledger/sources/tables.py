@@ -24,8 +24,11 @@ def shared_dir(spark: SparkSession) -> str:
     Only a local-mode session without the setting gets a fresh private folder; a cluster
     session must name shared storage.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if path:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(str(path))
         return str(path).rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
