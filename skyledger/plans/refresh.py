@@ -75,10 +75,14 @@ def refresh(spark: SparkSession, ex: Extracts, root: str) -> DataFrame:
         df.write.parquet(f"{base}/{name}")
     written = {spec.name: spark.read.parquet(f"{base}/{spec.name}") for spec in STAR_ORDER}
 
-    repeated = primary_key_violations(written).limit(20).collect()
-    nulls = not_null_violations(written).where(F.col("null_rows") > 0).collect()
+    # Only per-table counts come back: at most one row per table, and one per required column.
+    repeated = {r.table_name: r.keys for r in primary_key_violations(written)
+                .groupBy("table_name").agg(F.count(F.lit(1)).alias("keys")).collect()}
+    nulls = {(r.table_name, r.column_name): r.null_rows
+             for r in not_null_violations(written).where(F.col("null_rows") > 0).collect()}
     if repeated or nulls:
-        raise StarValidationError(f"refresh {version} not committed: repeated keys {repeated}, nulls {nulls}")
+        raise StarValidationError(f"refresh {version} not committed: repeated key values per table {repeated}, "
+                                  f"null required values {nulls}")
 
     star = Star(dim_airport=written["dim_airport"], dim_date=written["dim_date"],
                 annual=written["fact_airport_annual"], monthly=written["fact_airport_monthly"],

@@ -3,7 +3,7 @@
 The screening extract is republished over time: cells repeat exactly, and revisions replace a
 cell's value with a later release. These jobs find repeats and revisions, reduce the extract to
 its latest published figures, list what changed since a watermark, quarantine rows that cannot
-load, and keep the monthly fact current by merging releases into a stored cell snapshot.
+load, and keep the monthly fact current by merging releases into a month-partitioned store.
 """
 
 from __future__ import annotations
@@ -11,19 +11,23 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
-from skyledger.functions.periods import key_year, month_key
+from skyledger.functions.periods import is_mon_yy, key_year, month_key, month_key_of_valid
 from skyledger.functions.values import integer_part, is_junk
 from skyledger.operators.releases import (
+    SCREENING_CELL,
     changes_since,
     latest_versions,
     merge_versions,
     repeated_cells,
     revisions,
+    version_order,
 )
 from skyledger.operators.reshape import bounded_broadcast
-from skyledger.plans.star import monthly_counted, monthly_fact_from_counted, store
+from skyledger.plans.star import conform_to_spec, monthly_counted, monthly_fact_from_counted, store
 from skyledger.sources.staging import read_extracts
 from skyledger.sources.tables import (
     commit_version,
@@ -33,7 +37,7 @@ from skyledger.sources.tables import (
     version_path,
     work_path,
 )
-from skyledger.specs import MONTHLY_MEASURES
+from skyledger.specs import FACT_AIRPORT_MONTHLY, MONTHLY_MEASURES
 
 CHANGE_WATERMARK = datetime(2025, 1, 1, tzinfo=timezone.utc)
 TOP_POINTS_YEAR = 2025
@@ -113,28 +117,69 @@ def top_screening_points(spark: SparkSession, sf_dir: str, year: int = TOP_POINT
 
 # Merging releases into the stored monthly fact ---------------------------------------------------
 
-def merge_release(spark: SparkSession, root: str, release: DataFrame, airports: DataFrame) -> str:
-    """Merge ``release`` rows into the cell snapshot stored under ``root`` and rebuild the fact.
+# Schema of the cell log: one latest version per cell and release, partitioned by month.
+CELL_LOG_SCHEMA = StructType([*[StructField(c, StringType(), True) for c in SCREENING_CELL],
+                              StructField("released_at", TimestampType(), True),
+                              StructField("value", StringType(), True),
+                              StructField("status", StringType(), True),
+                              StructField("date_key", IntegerType(), True)])
 
-    The merged snapshot and the fact are written into a new version that is committed last, so
-    a stopped merge leaves the previous version in place and can simply run again. Merging is
-    order-free and idempotent (see ``merge_versions``).
+
+def _cells_path(root: str) -> str:
+    return f"{root}/cells"
+
+
+def _fact_path(root: str) -> str:
+    return f"{root}/fact_airport_monthly"
+
+
+def merge_release(spark: SparkSession, root: str, release: DataFrame, airports: DataFrame,
+                  release_id: str | None = None) -> str:
+    """Merge ``release`` rows into the monthly fact stored under ``root``; returns the release id.
+
+    The store keeps an append-only log of cell versions, partitioned by month, one folder per
+    release, and the fact partitioned by month. A merge writes the release's latest version of
+    each cell into its own log folder (a replay of the same release id overwrites that folder,
+    so nothing is counted twice), then rebuilds only the months the release touches from every
+    logged version of those months, replacing those month partitions of the fact. Merging is
+    order-free and idempotent: the latest version of a cell wins however often and in whatever
+    order releases arrive, and a fact partition lost in a failed write is rebuilt on replay from
+    the log, which is never overwritten.
     """
-    previous = committed_version(spark, root)
-    current = read_committed(spark, root, "cells", previous) if previous else None
-    version = new_run_id()
-    base = version_path(root, version)
-    merge_versions(current, release).write.parquet(f"{base}/cells")
-    cells = spark.read.parquet(f"{base}/cells")
+    release_id = release_id or new_run_id()
+    keyed = release.where(is_mon_yy("ref_date")).withColumn("date_key", month_key_of_valid("ref_date", "fixed"))
+    latest = keyed.groupBy(*SCREENING_CELL, "date_key").agg(F.max(version_order()).alias("__v")).select(
+        *SCREENING_CELL, "date_key", "__v.released_at", "__v.value", "__v.status")
+    (latest.write.mode("overwrite").partitionBy("date_key")
+     .parquet(f"{_cells_path(root)}/release={release_id}"))
+
+    # The months a release touches are a bounded set (the keys span at most a century of
+    # months), so they come back to the driver and prune the log's month partitions.
+    touched = [r.date_key for r in spark.read.schema(CELL_LOG_SCHEMA)
+               .parquet(f"{_cells_path(root)}/release={release_id}").select("date_key").distinct().collect()]
+    if not touched:
+        return release_id
+    logged = spark.read.parquet(_cells_path(root)).where(F.col("date_key").isin(touched))
+    cells = merge_versions(None, logged.drop("release"))
     fact = monthly_fact_from_counted(monthly_counted(cells), airports)
-    fact.write.parquet(f"{base}/fact_airport_monthly")
-    commit_version(spark, root, version, ["cells", "fact_airport_monthly"])
-    return version
+    (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_key")
+     .parquet(_fact_path(root)))
+    return release_id
+
+
+def read_merged_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly fact kept by ``merge_release`` under ``root``, in table column order; empty
+    before the first release with a keyed row."""
+    try:
+        stored = spark.read.parquet(_fact_path(root))
+    except AnalysisException:
+        stored = spark.createDataFrame([], FACT_AIRPORT_MONTHLY.schema)
+    return conform_to_spec(stored, FACT_AIRPORT_MONTHLY).drop("fact_id")
 
 
 def upsert_release_into_monthly_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly fact where each cell counts once, at its latest published value."""
     ex = read_extracts(spark, sf_dir)
     root = work_path(spark, "monthly_upsert", new_run_id())
-    version = merge_release(spark, root, ex.monthly, ex.airports)
-    return read_committed(spark, root, "fact_airport_monthly", version)
+    merge_release(spark, root, ex.monthly, ex.airports)
+    return read_merged_fact(spark, root)

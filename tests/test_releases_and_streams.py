@@ -10,7 +10,7 @@ import pytest
 
 from helpers import as_multiset
 from skyledger.operators.releases import latest_versions, merge_versions
-from skyledger.plans.releases import merge_release, upsert_release_into_monthly_fact
+from skyledger.plans.releases import merge_release, read_merged_fact, upsert_release_into_monthly_fact
 from skyledger.sources.staging import read_extracts
 from skyledger.sources.tables import read_committed
 from skyledger.specs import SCREENED_SCHEMA
@@ -64,7 +64,7 @@ def test_merge_release_keeps_fact_current(spark, data_root):
     root = f"{spark.conf.get('spark.checkpoint.dir')}/tests/merge-{random.getrandbits(40)}"
     for part in (parts[2], parts[0], parts[1], parts[0]):  # any order, one release twice
         merge_release(spark, root, part, ex.airports)
-    merged = read_committed(spark, root, "fact_airport_monthly")
+    merged = read_merged_fact(spark, root)
     assert as_multiset(merged.collect()) == as_multiset(whole.collect())
 
 
@@ -82,7 +82,7 @@ def test_fact_stream_matches_batch_and_survives_restart(spark, data_root, scratc
     root, checkpoint = f"{scratch}/fact", f"{scratch}/fact_checkpoint"
     fact_stream(spark, folder, ex.airports, root, checkpoint, max_files_per_trigger=2)
     fact_stream(spark, folder, ex.airports, root, checkpoint, max_files_per_trigger=2)  # restart: nothing new
-    streamed = read_committed(spark, root, "fact_airport_monthly")
+    streamed = read_merged_fact(spark, root)
     batch = upsert_release_into_monthly_fact(spark, f"{data_root}/sf0.001")
     assert as_multiset(streamed.collect()) == as_multiset(batch.collect())
 
