@@ -183,9 +183,13 @@ def cluster_airports_by_route_mix(spark: SparkSession, sf_dir: str, k: int = CLU
     features = ["domestic_share", "transborder_share", "intl_share", "recovery_pct"]
     rows = mix.join(rec, "airport_id")
     complete = rows.dropna(subset=features)
+    n_complete = complete.count()
+    if n_complete == 0:  # nothing to cluster: every airport keeps a null cluster
+        return rows.select("airport_id", "iata_code", *features, F.lit(None).cast("int").alias("cluster"),
+                           F.lit(None).cast("string").alias("profile"))
     vec = VectorAssembler(inputCols=features, outputCol="__raw").transform(complete)
     scaled = StandardScaler(inputCol="__raw", outputCol="__features", withMean=True, withStd=True).fit(vec).transform(vec)
-    n_clusters = max(1, min(k, complete.count()))
+    n_clusters = min(k, n_complete)
     model = KMeans(k=n_clusters, seed=42, featuresCol="__features", predictionCol="cluster").fit(scaled)
     assigned = model.transform(scaled).select("airport_id", "cluster")
     # Name clusters by their centres: most domestic, most international, the rest mixed.

@@ -117,6 +117,7 @@ def top_screening_points(spark: SparkSession, sf_dir: str, year: int = TOP_POINT
 
 # Merging releases into the stored monthly fact ---------------------------------------------------
 
+LOG_SALT = 16
 # Schema of the cell log: one latest version per cell and release, partitioned by month.
 CELL_LOG_SCHEMA = StructType([*[StructField(c, StringType(), True) for c in SCREENING_CELL],
                               StructField("released_at", TimestampType(), True),
@@ -150,7 +151,11 @@ def merge_release(spark: SparkSession, root: str, release: DataFrame, airports:
     keyed = release.where(is_mon_yy("ref_date")).withColumn("date_key", month_key_of_valid("ref_date", "fixed"))
     latest = keyed.groupBy(*SCREENING_CELL, "date_key").agg(F.max(version_order()).alias("__v")).select(
         *SCREENING_CELL, "date_key", "__v.released_at", "__v.value", "__v.status")
-    (latest.write.mode("overwrite").partitionBy("date_key")
+    # Rows are clustered by month, salted by screening point, before the partitioned write: each
+    # month gets at most LOG_SALT files, and a month holding most of a release still spreads
+    # over LOG_SALT tasks.
+    salt = F.pmod(F.xxhash64("geo", "screening_point"), F.lit(LOG_SALT))
+    (latest.repartition("date_key", salt).write.mode("overwrite").partitionBy("date_key")
      .parquet(f"{_cells_path(root)}/release={release_id}"))
 
     # The months a release touches are a bounded set (the keys span at most a century of
@@ -162,8 +167,8 @@ def merge_release(spark: SparkSession, root: str, release: DataFrame, airports:
     logged = spark.read.parquet(_cells_path(root)).where(F.col("date_key").isin(touched))
     cells = merge_versions(None, logged.drop("release"))
     fact = monthly_fact_from_counted(monthly_counted(cells), airports)
-    (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_key")
-     .parquet(_fact_path(root)))
+    (fact.repartition("date_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date_key").parquet(_fact_path(root)))
     return release_id
 
 
