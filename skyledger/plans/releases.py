@@ -31,7 +31,6 @@ from skyledger.plans.star import conform_to_spec, monthly_counted, monthly_fact_
 from skyledger.sources.staging import read_extracts
 from skyledger.sources.tables import (
     commit_version,
-    committed_version,
     new_run_id,
     read_committed,
     version_path,
