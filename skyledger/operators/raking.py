@@ -7,9 +7,12 @@ its column remainder (published category total minus published cells). Raking st
 column shares and alternately rescales columns and rows; with consistent margins both hold at
 the end, and the row margins always do.
 
-Each sweep is two window sums over the unknown cells, keyed by group, so groups are raked in
-parallel. The driver only loops over sweeps; every few sweeps the lineage is
-cut with ``checkpoint()`` into the session's shared checkpoint folder.
+Each sweep is a partial aggregation of column sums joined back by broadcast (one row per group
+and category) and a window over each entity's few cells, so groups are raked in parallel and no
+task holds a whole category. Spark's driver only loops over sweeps. Each sweep reads the previous
+estimate twice (column sums and the cells), so the lineage is cut after every sweep with
+``checkpoint()`` into the session's shared checkpoint folder; otherwise the plan would double
+with each sweep.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 
 def rake(unknown: DataFrame, row_targets: DataFrame, col_targets: DataFrame, group: Sequence[str],
-         entity: str, category: str, sweeps: int = 25, checkpoint_every: int = 5) -> DataFrame:
+         entity: str, category: str, sweeps: int = 25, checkpoint_every: int = 1) -> DataFrame:
     """Estimate ``estimate`` for each unknown (group, entity, category) cell.
 
     ``unknown``: one row per unknown cell. ``row_targets``: (group, entity, row_target).
@@ -37,11 +40,15 @@ def rake(unknown: DataFrame, row_targets: DataFrame, col_targets: DataFrame, gro
          .select(*g, entity, category, "row_target", "col_target",
                  F.coalesce(F.col("row_target") * F.try_divide(F.col("col_target"), F.col("__all")),
                             F.lit(0.0)).alias("estimate")))
-    by_row = Window.partitionBy(*g, entity)
-    by_col = Window.partitionBy(*g, category)
+    by_row = Window.partitionBy(*g, entity)  # one entity's few categories
     for sweep in range(1, sweeps + 1):
-        col_scale = F.try_divide(F.col("col_target"), F.sum("estimate").over(by_col))
-        x = x.withColumn("estimate", F.coalesce(F.col("estimate") * col_scale, F.col("estimate")))
+        # Column sums are partial aggregates joined back by broadcast (one row per group and
+        # category), so no task ever holds every entity of a category.
+        col_sum = x.groupBy(*g, category).agg(F.sum("estimate").alias("__col"))
+        x = (x.join(F.broadcast(col_sum), [*g, category])
+             .withColumn("estimate", F.coalesce(F.col("estimate") * F.try_divide(F.col("col_target"), F.col("__col")),
+                                                F.col("estimate")))
+             .drop("__col"))
         # The row step comes last: an entity's cells always add up to its published remainder,
         # spread evenly where the column margins leave nothing to scale.
         row_sum = F.sum("estimate").over(by_row)
