@@ -21,6 +21,13 @@ def data_root() -> str:
     return root.rstrip("/")
 
 
+@pytest.fixture(scope="session")
+def odd_root(data_root) -> str:
+    """The small copy with nulls, repeated rows and repeated keys; the smallest scale without it."""
+    odd = f"{data_root}/odd"
+    return odd if os.path.isdir(odd) else f"{data_root}/sf0.001"
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = get_session("skyledger-tests", master="local[8]", shuffle_partitions=8)

@@ -12,8 +12,8 @@ from skyledger.sources.tables import committed_version, read_committed, version_
 from skyledger.specs import ANNUAL_SCHEMA
 
 
-def test_staging_is_an_exact_copy(spark, data_root, scratch):
-    ex = read_extracts(spark, f"{data_root}/odd")
+def test_staging_is_an_exact_copy(spark, odd_root, scratch):
+    ex = read_extracts(spark, odd_root)
     counts = {r.table_name: (r.row_count, r.column_count) for r in stage(spark, ex, f"{scratch}/stg").collect()}
     assert counts["screened_monthly"][1] == 15 and counts["airports"][1] == 7
     staged = read_committed(spark, f"{scratch}/stg", "annual_traffic")
@@ -27,8 +27,8 @@ def test_missing_column_is_rejected(spark, data_root, scratch):
         read_declared(spark, f"{scratch}/renamed", ANNUAL_SCHEMA)
 
 
-def test_csv_round_trip(spark, data_root, scratch):
-    ex = read_extracts(spark, f"{data_root}/odd")
+def test_csv_round_trip(spark, odd_root, scratch):
+    ex = read_extracts(spark, odd_root)
     src = ex.annual.select(*[c for c in ex.annual.columns if c != "released_at"])
     src.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
                       ignoreTrailingWhiteSpace=False).csv(f"{scratch}/annual_csv")
