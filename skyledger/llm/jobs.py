@@ -6,9 +6,12 @@ Each function takes (spark, source_dir), where source_dir holds the tables as ``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.llm.decontamination import contaminated_documents
 from skyledger.llm.packing import packed_sequences
 from skyledger.llm.sharding import interleaved_shards
+from skyledger.llm.substring_dedup import without_repeated_passages
 from skyledger.llm.token_store import read_token_store, write_token_store
 
 
@@ -29,3 +32,14 @@ def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def store_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every document's token ids to the token store and read them back."""
     return read_token_store(write_token_store(table(spark, source_dir, "documents")))
+
+
+def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document once passages of 13 words from earlier documents are gone."""
+    kept = without_repeated_passages(table(spark, source_dir, "documents"), length=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def find_benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the place."""
+    return contaminated_documents(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
