@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.key_filter import split_by_keys
 from skyledger.llm.storage import stored
 from skyledger.llm.words import Words, hash_words, mix, pieces, split_words, window_hashes, windows_inside
 
@@ -92,7 +93,8 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
 
     Takes doc_id, text_key and text; returns doc_id, text_key and starts. The second pass sends on
     only windows whose anchor the sketch has at least twice. The sketch never counts too low, so
-    this keeps every repeated window; exact grouping by 128-bit window hashes then drops the rest.
+    this keeps every repeated window; exact grouping by 96-bit window hashes then drops the rest.
+    The windows are worked out again for the join, as keeping them would take more room than texts.
     """
     sketch = docs.sparkSession.sparkContext.broadcast(count_min_sketch(docs, length))
 
@@ -108,14 +110,15 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
             text = np.searchsorted(words.first, starts, "right") - 1
             yield pa.RecordBatch.from_arrays([
                 pa.array(window_hashes(hashes, length)[starts].view(np.int64)),
-                pa.array(window_hashes(mix(hashes), length)[starts].view(np.int64)),
+                pa.array(window_hashes(mix(hashes), length)[starts].astype(np.uint32).view(np.int32)),
                 piece.column("doc_id").take(pa.array(text)), piece.column("text_key").take(pa.array(text)),
                 pa.array(starts - words.first[text], pa.int32())],
                 names=["high", "low", "doc_id", "text_key", "start"])
 
-    found = stored(docs.mapInArrow(likely, "high long, low long, doc_id long, text_key long, start int"), "windows")
+    found = docs.mapInArrow(likely, "high long, low int, doc_id long, text_key long, start int")
     owners = (found.groupBy("high", "low").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
               .where("owner < last").drop("last"))
+    owners = stored(owners, "owners")  # read back, it leaves Spark free to split a window that very many texts hold
     return (found.join(owners, ["high", "low"]).where("doc_id > owner")
             .groupBy("doc_id", "text_key").agg(F.collect_list("start").alias("starts")))
 
@@ -132,7 +135,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     doc_id stay whole and make no other row a repeat. Other columns are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    repeats = repeated_windows(docs, length)
+    repeats = stored(repeated_windows(docs, length), "repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
@@ -152,5 +155,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
                 pa.array(words.counts, pa.int64()), pa.array(words.counts - np.diff(kept), pa.int64())],
                 names=["doc_id", "text_key", "kept_text", "n_words", "n_removed"])
 
-    return docs.join(repeats, ["doc_id", "text_key"], "left").select("doc_id", "text_key", "text", "starts").mapInArrow(
+    touched, whole = split_by_keys(docs, repeats, "doc_id")
+    listed = touched.join(repeats, ["doc_id", "text_key"], "left").select(*docs.columns, "starts")
+    return listed.union(whole.withColumn("starts", F.lit(None))).mapInArrow(
         cut, "doc_id long, text_key long, kept_text string, n_words long, n_removed long")
