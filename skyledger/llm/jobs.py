@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import contaminated_documents
+from skyledger.llm.jaccard_join import near_duplicates
 from skyledger.llm.packing import packed_sequences
 from skyledger.llm.sharding import interleaved_shards
 from skyledger.llm.substring_dedup import without_repeated_passages
 from skyledger.llm.token_store import read_token_store, write_token_store
+from skyledger.llm.toxicity import toxicity_scores
+
+#: What the labels say of a document, in the order in which the toxicity chain predicts it.
+TOXICITY_CHAIN = {"low_quality": F.col("quality") == 0, "toxic": F.col("toxic") == 1}
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -43,3 +48,14 @@ def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the place."""
     return contaminated_documents(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probability that each document is toxic, and whether it counts as such."""
+    documents, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
+    return toxicity_scores(documents, labels, TOXICITY_CHAIN).drop("text_key")
+
+
+def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The near-duplicate class of each document and the number of texts linked to its text."""
+    return near_duplicates(table(spark, source_dir, "documents")).drop("text_key")
