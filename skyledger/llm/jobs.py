@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import contaminated_documents
+from skyledger.llm.html_text import main_text
 from skyledger.llm.jaccard_join import near_duplicates
 from skyledger.llm.packing import packed_sequences
 from skyledger.llm.sharding import interleaved_shards
 from skyledger.llm.substring_dedup import without_repeated_passages
+from skyledger.llm.suffix_tree_lm import suffix_tree_scores
 from skyledger.llm.token_store import read_token_store, write_token_store
 from skyledger.llm.toxicity import toxicity_scores
+from skyledger.llm.vector_search import nearest_vectors
 
 #: What the labels say of a document, in the order in which the toxicity chain predicts it.
 TOXICITY_CHAIN = {"low_quality": F.col("quality") == 0, "toxic": F.col("toxic") == 1}
@@ -59,3 +62,18 @@ def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate class of each document and the number of texts linked to its text."""
     return near_duplicates(table(spark, source_dir, "documents")).drop("text_key")
+
+
+def score_language(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log10 probability of each document under a suffix tree learned from six sevenths of them."""
+    return suffix_tree_scores(table(spark, source_dir, "documents"), held_out_part=(7, 2))
+
+
+def search_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return nearest_vectors(table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def extract_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text(table(spark, source_dir, "pages"))
