@@ -24,7 +24,8 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     rejected = stored(rejected.distinct(), "rejected")
     keyed = docs.withColumns({"_doc_id": F.col("doc_id"), "_text_key": F.xxhash64("text")})
     touched, rest = split_by_keys(keyed, rejected, rejected.columns[0])
-    return touched.join(rejected, rejected.columns, "left_anti").union(rest.select(touched.columns)).select(docs.columns)
+    kept = touched.join(rejected, rejected.columns, "left_anti")
+    return kept.select(docs.columns).union(rest.select(docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
