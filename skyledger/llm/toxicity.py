@@ -19,8 +19,9 @@ TRAINING_DOCUMENTS = 16_000
 #: Words each model looks at, the fewest training documents such a word stands in, and parts for held-out predictions.
 MODEL_WORDS, LEAST_DOCUMENTS, FOLDS = 512, 8, 4
 
-#: Strength of the ridge penalty.
-RIDGE = 1.0
+#: Standard deviations by which a word's share of marked documents must differ from that of all, which
+#: keeps out words that differ by chance; strength of the ridge penalty.
+LEAST_DIFFERENCE, RIDGE = 4.0, 0.1
 
 
 def word_features(words: Words) -> np.ndarray:
@@ -58,7 +59,8 @@ def fit(texts: np.ndarray, features: np.ndarray, earlier: np.ndarray, truth: np.
     marked = np.bincount(code, truth[texts], len(known))
     score = np.abs(marked - present * share) / np.sqrt(present * share * (1 - share))
     score[present < LEAST_DOCUMENTS] = 0
-    chosen = np.sort(np.argsort(-score, kind="stable")[:MODEL_WORDS])
+    best = np.argsort(-score, kind="stable")[:MODEL_WORDS]
+    chosen = np.sort(best[score[best] >= LEAST_DIFFERENCE])
     column = np.full(len(known), -1)
     column[chosen] = np.arange(len(chosen))
     used = column[code] >= 0
