@@ -184,7 +184,7 @@ def cluster_airports_by_route_mix(spark: SparkSession, sf_dir: str, k: int = CLU
     rows = mix.join(rec, "airport_id")
     complete = rows.dropna(subset=features)
     n_complete = complete.count()
-    if n_complete == 0:  # nothing to cluster: every airport keeps a null cluster
+    if n_complete < 2:  # nothing to tell apart: every airport keeps a null cluster
         return rows.select("airport_id", "iata_code", *features, F.lit(None).cast("int").alias("cluster"),
                            F.lit(None).cast("string").alias("profile"))
     vec = VectorAssembler(inputCols=features, outputCol="__raw").transform(complete)

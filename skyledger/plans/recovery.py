@@ -175,7 +175,8 @@ def trend_rows(monthly: DataFrame, calendar: DataFrame) -> DataFrame:
     return (calendar.join(per_month, "date_key", "left")
             .select("date_key", "year", "month_name",
                     F.coalesce("airports_reporting", F.lit(0)).alias("airports_reporting"),
-                    "total_pax", "total_screened"))
+                    "total_pax", "total_screened")
+            .orderBy("date_key"))
 
 
 def airport_detail_rows(monthly: DataFrame, dim: DataFrame, calendar: DataFrame,
