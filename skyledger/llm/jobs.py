@@ -20,7 +20,7 @@ from skyledger.llm.toxicity import toxicity_scores
 from skyledger.llm.vector_search import nearest_vectors
 
 #: What the labels say of a document, in the order in which the toxicity chain predicts it.
-TOXICITY_CHAIN = {"low_quality": F.col("quality") == 0, "toxic": F.col("toxic") == 1}
+TOXICITY_CHAIN = {"low_quality": "quality = 0", "toxic": "toxic = 1"}
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

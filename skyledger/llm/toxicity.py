@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.words import Words, pieces, split_words
@@ -101,12 +101,12 @@ def fit_chain(texts: np.ndarray, features: np.ndarray, truths: np.ndarray) -> li
     return chain
 
 
-def train_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column]) -> list[LinearModel]:
-    """Learn the chain for ``categories`` (name: condition on ``labels``) from a bounded sample.
+def train_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, str]) -> list[LinearModel]:
+    """Learn the chain for ``categories`` (name: SQL condition on ``labels``) from a bounded sample.
 
     Only labelled documents with a text and no null condition count. Copies of a text count once.
     """
-    sample = (labels.select("doc_id", *(c.cast("int").alias(f"_{k}") for k, c in enumerate(categories.values())))
+    sample = (labels.select("doc_id", *(F.expr(c).cast("int").alias(f"_{k}") for k, c in enumerate(categories.values())))
               .dropna().dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
     truths = [f"_{k}" for k in range(len(categories))]
@@ -132,7 +132,7 @@ def train_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: dict[st
     return fit_chain(place[texts], np.concatenate([np.zeros(0, np.uint64), *sets]), truth[order])
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], threshold: float = 0.5) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, categories: dict[str, str], threshold: float = 0.5) -> DataFrame:
     """Score whole ``docs`` (doc_id, text) with a chain learned from ``labels`` (doc_id and labels).
 
     ``categories`` are predicted in order and each prediction feeds the next; the last one is the
