@@ -18,6 +18,9 @@ from skyledger.llm.words import pieces
 #: Fillings tried for one largest piece, and steps back over the whole search, before the best so far is kept.
 FILLING_STEPS, SEARCH_STEPS = 2_000, 2_000
 
+#: Bytes of text tokenized at a time. Small, as a task's workers keep their memory while the pieces are sorted.
+TEXT_BYTES = 4 << 20
+
 Filling = tuple[int, ...]
 
 
@@ -111,7 +114,7 @@ def token_pieces(docs: DataFrame, size: int, tokenizer: str | None = None, end_i
     path = tokenizer_path(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", TEXT_BYTES):
             ids, bounds = WordTokenizer.load(path).encode(batch.column("text"), end_id)
             ids, lengths = ids.astype("<u4"), np.diff(bounds)
             number = -(-lengths // size)
