@@ -11,7 +11,6 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
@@ -31,8 +30,11 @@ from skyledger.plans.star import conform_to_spec, monthly_counted, monthly_fact_
 from skyledger.sources.staging import read_extracts
 from skyledger.sources.tables import (
     commit_version,
+    committed_parts,
     new_run_id,
     read_committed,
+    shared_dir,
+    source_key,
     version_path,
     work_path,
 )
@@ -116,74 +118,71 @@ def top_screening_points(spark: SparkSession, sf_dir: str, year: int = TOP_POINT
 
 # Merging releases into the stored monthly fact ---------------------------------------------------
 
-LOG_SALT = 16
-# Schema of the cell log: one latest version per cell and release, partitioned by month.
-CELL_LOG_SCHEMA = StructType([*[StructField(c, StringType(), True) for c in SCREENING_CELL],
-                              StructField("released_at", TimestampType(), True),
-                              StructField("value", StringType(), True),
-                              StructField("status", StringType(), True),
-                              StructField("date_key", IntegerType(), True)])
-
-
-def _cells_path(root: str) -> str:
-    return f"{root}/cells"
-
-
-def _fact_path(root: str) -> str:
-    return f"{root}/fact_airport_monthly"
-
-
-def merge_release(spark: SparkSession, root: str, release: DataFrame, airports: DataFrame,
-                  release_id: str | None = None) -> str:
-    """Merge ``release`` rows into the monthly fact stored under ``root``; returns the release id.
-
-    The store keeps an append-only log of cell versions, partitioned by month, one folder per
-    release, and the fact partitioned by month. A merge writes the release's latest version of
-    each cell into its own log folder (a replay of the same release id overwrites that folder,
-    so nothing is counted twice), then rebuilds only the months the release touches from every
-    logged version of those months, replacing those month partitions of the fact. Merging is
-    order-free and idempotent: the latest version of a cell wins however often and in whatever
-    order releases arrive, and a fact partition lost in a failed write is rebuilt on replay from
-    the log, which is never overwritten.
+# Schema of the stored cells: the latest version of every cell, partitioned by merge and month.
+CELLS_SCHEMA = StructType([*[StructField(c, StringType(), True) for c in SCREENING_CELL],
+                           StructField("released_at", TimestampType(), True),
+                           StructField("value", StringType(), True),
+                           StructField("status", StringType(), True)])
+PARTITIONS = [StructField("v", StringType(), True), StructField("date_key", IntegerType(), True)]
+
+
+def _read_months(spark: SparkSession, root: str, name: str, schema: StructType, months: dict[int, str]) -> DataFrame:
+    """Stored rows of ``months``, each month from the merge that last wrote it."""
+    fields = [f for f in schema.fields if f.name != "date_key"] + PARTITIONS
+    if not months:
+        return spark.createDataFrame([], StructType(fields)).drop("v")
+    paths = sorted({version_path(f"{root}/{name}", v) for v in months.values()})
+    stored = spark.read.schema(StructType(fields)).option("basePath", f"{root}/{name}").parquet(*paths)
+    # Only partition columns are compared, so files of other months are never opened.
+    return stored.where(F.concat_ws("/", "v", "date_key").isin([f"{v}/{k}" for k, v in months.items()])).drop("v")
+
+
+def merge_release(spark: SparkSession, root: str, release: DataFrame, airports: DataFrame) -> str:
+    """Merge ``release`` rows into the monthly fact stored under ``root``; returns the merge's version.
+
+    The store keeps the latest version of every cell and the fact, both partitioned by month. A
+    merge reads the stored cells of the months that the release touches, writes those months anew
+    under a version of its own and commits the version last. So its cost follows the release and
+    its months, not earlier releases; readers see all of a merge or nothing; and nothing written
+    before is changed. Merging is order-free and idempotent: the latest version of a cell wins
+    however often and in whatever order releases arrive. One merge at a time may run on a store.
     """
-    release_id = release_id or new_run_id()
+    shared_dir(spark)
     keyed = release.where(is_mon_yy("ref_date")).withColumn("date_key", month_key_of_valid("ref_date", "fixed"))
-    latest = keyed.groupBy(*SCREENING_CELL, "date_key").agg(F.max(version_order()).alias("__v")).select(
-        *SCREENING_CELL, "date_key", "__v.released_at", "__v.value", "__v.status")
-    # Rows are clustered by month, salted by screening point, before the partitioned write: each
-    # month gets at most LOG_SALT files, and a month holding most of a release still spreads
-    # over LOG_SALT tasks.
-    salt = F.pmod(F.xxhash64("geo", "screening_point"), F.lit(LOG_SALT))
-    (latest.repartition("date_key", salt).write.mode("overwrite").partitionBy("date_key")
-     .parquet(f"{_cells_path(root)}/release={release_id}"))
-
-    # The months a release touches are a bounded set (the keys span at most a century of
-    # months), so they come back to the driver and prune the log's month partitions.
-    touched = [r.date_key for r in spark.read.schema(CELL_LOG_SCHEMA)
-               .parquet(f"{_cells_path(root)}/release={release_id}").select("date_key").distinct().collect()]
+    cell = (*SCREENING_CELL, "date_key")
+    latest = merge_versions(None, keyed, cell).checkpoint()
+    version = new_run_id()
+    # The months are a bounded set: their keys span at most a century.
+    touched = [r.date_key for r in latest.select("date_key").distinct().collect()]
     if not touched:
-        return release_id
-    logged = spark.read.parquet(_cells_path(root)).where(F.col("date_key").isin(touched))
-    cells = merge_versions(None, logged.drop("release"))
-    fact = monthly_fact_from_counted(monthly_counted(cells), airports)
-    (fact.repartition("date_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date_key").parquet(_fact_path(root)))
-    return release_id
+        return version
+    held = committed_parts(spark, root)
+    before = _read_months(spark, root, "cells", CELLS_SCHEMA, {k: held[str(k)] for k in touched if str(k) in held})
+    # Adaptive execution splits a month that holds most of a release over several tasks.
+    (merge_versions(before, latest, cell).hint("rebalance", "date_key")
+     .write.partitionBy("date_key").parquet(version_path(f"{root}/cells", version)))
+    cells = _read_months(spark, root, "cells", CELLS_SCHEMA, dict.fromkeys(touched, version))
+    fact = monthly_fact_from_counted(monthly_counted(cells.drop("date_key")), airports)
+    (fact.hint("rebalance", "date_key").write.partitionBy("date_key")
+     .parquet(version_path(f"{root}/fact", version)))
+    commit_version(spark, root, version, [str(k) for k in touched])
+    return version
 
 
 def read_merged_fact(spark: SparkSession, root: str) -> DataFrame:
     """The monthly fact kept by ``merge_release`` under ``root``, in table column order; empty
     before the first release with a keyed row."""
-    try:
-        stored = spark.read.parquet(_fact_path(root))
-    except AnalysisException:
-        stored = spark.createDataFrame([], FACT_AIRPORT_MONTHLY.schema)
-    return conform_to_spec(stored, FACT_AIRPORT_MONTHLY).drop("fact_id")
+    months = {int(k): v for k, v in committed_parts(spark, root).items()}
+    schema = StructType([f for f in FACT_AIRPORT_MONTHLY.schema.fields if f.name != "fact_id"])
+    return conform_to_spec(_read_months(spark, root, "fact", schema, months), FACT_AIRPORT_MONTHLY).drop("fact_id")
 
 
 def upsert_release_into_monthly_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Monthly fact where each cell counts once, at its latest published value."""
+    """Monthly fact where each cell counts once, at its latest published value.
+
+    Each source folder has one store, into which every run merges what the extract then holds.
+    """
     ex = read_extracts(spark, sf_dir)
-    root = work_path(spark, "monthly_upsert", new_run_id())
+    root = work_path(spark, "monthly_upsert", source_key(sf_dir))
     merge_release(spark, root, ex.monthly, ex.airports)
     return read_merged_fact(spark, root)

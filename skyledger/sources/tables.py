@@ -8,6 +8,7 @@ stopped part way leaves nothing that a reader would pick up.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -48,6 +49,11 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def source_key(source: str) -> str:
+    """A folder name for what a job keeps between runs about one source."""
+    return hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+
+
 def version_path(root: str, version: str) -> str:
     return f"{root}/v={version}"
 
@@ -72,16 +78,28 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     return version
 
 
-def committed_version(spark: SparkSession, root: str) -> str | None:
-    """The latest committed version under ``root``, or None."""
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        commits = spark.read.parquet(f"{root}/{_COMMITS}")
+        return spark.read.parquet(f"{root}/{_COMMITS}")
     except Exception as exc:  # no commit yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
             return None
         raise
-    row = commits.agg(F.max("version").alias("v")).first()
-    return row["v"] if row else None
+
+
+def committed_version(spark: SparkSession, root: str) -> str | None:
+    """The latest committed version under ``root``, or None."""
+    commits = _commits(spark, root)
+    return commits.agg(F.max("version")).first()[0] if commits else None
+
+
+def committed_parts(spark: SparkSession, root: str) -> dict[str, str]:
+    """The latest committed version of each table, for stores whose versions hold some tables only."""
+    commits = _commits(spark, root)
+    if not commits:
+        return {}
+    parts = commits.select("version", F.explode("tables").alias("part"))
+    return {r["part"]: r["version"] for r in parts.groupBy("part").agg(F.max("version").alias("version")).collect()}
 
 
 def read_committed(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:

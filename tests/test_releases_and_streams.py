@@ -12,8 +12,8 @@ from helpers import as_multiset
 from skyledger.operators.releases import latest_versions, merge_versions
 from skyledger.plans.releases import merge_release, read_merged_fact, upsert_release_into_monthly_fact
 from skyledger.sources.staging import read_extracts
-from skyledger.sources.tables import read_committed
-from skyledger.specs import SCREENED_SCHEMA
+from skyledger.sources.tables import committed_parts, read_committed
+from skyledger.specs import AIRPORTS_SCHEMA, SCREENED_SCHEMA
 from skyledger.streaming.jobs import fact_stream, late_rows, quality_counts
 
 
@@ -87,6 +87,27 @@ def test_fact_stream_matches_batch_and_survives_restart(spark, data_root, scratc
     assert as_multiset(streamed.collect()) == as_multiset(batch.collect())
 
 
+def test_new_checkpoint_on_an_old_store_loses_nothing(spark, data_root, scratch):
+    ex = read_extracts(spark, f"{data_root}/sf0.001")
+    for k, half in enumerate(ex.monthly.randomSplit([1.0, 1.0], seed=3)):
+        half.coalesce(1).write.parquet(f"{scratch}/half{k}")
+        fact_stream(spark, f"{scratch}/half{k}", ex.airports, f"{scratch}/fact", f"{scratch}/checkpoint{k}")
+    batch = upsert_release_into_monthly_fact(spark, f"{data_root}/sf0.001")
+    assert as_multiset(read_merged_fact(spark, f"{scratch}/fact").collect()) == as_multiset(batch.collect())
+
+
+def test_merge_reads_each_month_from_one_version(spark, scratch):
+    airports = spark.createDataFrame([tuple((dict.fromkeys(AIRPORTS_SCHEMA.fieldNames(), "A") | {"airport_id": 1}).values())], AIRPORTS_SCHEMA)
+    for n in range(3):
+        merge_release(spark, scratch, _rows(spark, [
+            ("Jan-20", "A", "P", "Total passengers", str(n), None, datetime(2021 + n, 1, 1)),
+            (f"{('Feb', 'Mar', 'Apr')[n]}-20", "A", "P", "Total passengers", "9", None, T1)]), airports)
+    fact = read_merged_fact(spark, scratch)
+    assert {(r.date_key, r.total_pax) for r in fact.collect()} == {(202001, 2), (202002, 9), (202003, 9), (202004, 9)}
+    held = committed_parts(spark, scratch)
+    assert len(set(held.values())) == 3 and held["202001"] == max(held.values())
+
+
 def test_streamed_aggregates_match_batch(spark, split_source, scratch):
     from skyledger.streaming.jobs import publish_stream, screening_stream
 
