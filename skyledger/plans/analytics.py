@@ -18,11 +18,12 @@ from skyledger.functions.values import integer_part
 from skyledger.operators.checks import union_all
 from skyledger.operators.measures import pct
 from skyledger.operators.raking import rake
+from skyledger.operators.releases import latest_versions
 from skyledger.operators.reshape import attach_dimension, bounded_broadcast, pivot_metrics
-from skyledger.operators.seasonal import decompose, linear_fit, robust_scores
+from skyledger.operators.seasonal import decompose, linear_fit, robust_scores, seasonal_factors
 from skyledger.plans.recovery import recovery_rows, route_mix_rows, same_month_recovery_rows
 from skyledger.plans.star import build_star, dim_airport
-from skyledger.sources.staging import read_extracts
+from skyledger.sources.staging import Extracts, read_extracts
 from skyledger.specs import (
     ANNUAL_FIRST_YEAR,
     ANNUAL_LAST_YEAR,
@@ -45,6 +46,8 @@ TREND_MIN_POINTS = 6
 FORECAST_MONTHS = 12
 FORECAST_FIT_MONTHS = 24
 ANOMALY_Z = 3.5
+# Spread of an airport's months around what is expected that counts as ordinary, however steady it was.
+ORDINARY_SPREAD = 0.02
 CLUSTERS = 3
 CLUSTER_YEAR = 2024
 # Years whose collapse would distort seasonal factors.
@@ -98,6 +101,11 @@ def recovery_trend_projection(spark: SparkSession, sf_dir: str) -> DataFrame:
                     (F.col("intercept") + last_x * F.col("slope")).alias("fitted_latest")))
 
 
+def latest_published(ex: Extracts) -> Extracts:
+    """Screening figures as last published, so that repeats and revisions count once."""
+    return Extracts(monthly=latest_versions(ex.monthly), airports=ex.airports)
+
+
 def seasonal_rows(monthly: DataFrame, measure: str = "total_pax") -> DataFrame:
     return decompose(monthly.select("airport_id", "date_key", measure), ["airport_id"], measure,
                      exclude_years=UNSEASONAL_YEARS)
@@ -105,20 +113,20 @@ def seasonal_rows(monthly: DataFrame, measure: str = "total_pax") -> DataFrame:
 
 def seasonal_adjustment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly passengers per airport with trend, seasonal factor and seasonally adjusted value."""
-    ex = read_extracts(spark, sf_dir)
+    ex = latest_published(read_extracts(spark, sf_dir))
     out = seasonal_rows(build_star(ex).monthly)
     return out.select("airport_id", "date_key", "total_pax", F.col("trend").alias("trend_pax"),
                       "seasonal_factor", F.col("adjusted").alias("adjusted_pax"))
 
 
 def forecast_rows(monthly: DataFrame) -> DataFrame:
+    """Twelve months ahead for every airport with a figure; a falling trend ends at 0."""
     seasonal = seasonal_rows(monthly).withColumn("__t", month_index("date_key"))
     last = seasonal.groupBy("airport_id").agg(F.max("__t").alias("__last"))
     recent = (seasonal.join(last, "airport_id")
               .where(F.col("__t") > F.col("__last") - FORECAST_FIT_MONTHS))
-    fit = linear_fit(recent, ["airport_id"], "__t", "adjusted").join(last, "airport_id")
-    factors = (seasonal.where(F.col("seasonal_factor").isNotNull())
-               .select("airport_id", key_month("date_key").alias("month_num"), "seasonal_factor").distinct())
+    fit = last.join(linear_fit(recent, ["airport_id"], "__t", "adjusted"), "airport_id", "left")
+    factors = seasonal_factors(monthly, ["airport_id"], "total_pax", exclude_years=UNSEASONAL_YEARS)
     baseline = (monthly.where(key_year("date_key") == BASELINE_YEAR)
                 .select("airport_id", key_month("date_key").alias("month_num"), F.col("total_pax").alias("baseline_pax")))
     ahead = fit.select("airport_id", "slope", "intercept", "points", "__last",
@@ -127,9 +135,10 @@ def forecast_rows(monthly: DataFrame) -> DataFrame:
     ahead = ahead.select("*", t.alias("__t"),
                          (F.floor(t / 12) * 100 + F.pmod(t, F.lit(12)) + 1).cast("int").alias("date_key"),
                          (F.pmod(t, F.lit(12)) + 1).cast("int").alias("month_num"))
+    forecast = (F.col("intercept") + F.col("slope") * F.col("__t")) * F.col("seasonal_factor")
     out = (ahead.join(factors, ["airport_id", "month_num"], "left")
            .join(baseline, ["airport_id", "month_num"], "left")
-           .withColumn("forecast_pax", (F.col("intercept") + F.col("slope") * F.col("__t")) * F.col("seasonal_factor")))
+           .withColumn("forecast_pax", F.when(forecast < 0, 0.0).otherwise(forecast)))
     return out.select("airport_id", "date_key", "horizon", "forecast_pax", "baseline_pax",
                       pct("forecast_pax", "baseline_pax").alias("projected_recovery_pct"),
                       (F.col("forecast_pax") >= F.col("baseline_pax")).alias("reaches_baseline"),
@@ -139,7 +148,7 @@ def forecast_rows(monthly: DataFrame) -> DataFrame:
 def forecast_monthly_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Twelve months ahead per airport: linear trend of the adjusted series times seasonality,
     against the same month of 2019."""
-    ex = read_extracts(spark, sf_dir)
+    ex = latest_published(read_extracts(spark, sf_dir))
     return forecast_rows(build_star(ex).monthly)
 
 
@@ -153,16 +162,21 @@ def suppressed_cells(monthly_extract: DataFrame, airports: DataFrame) -> DataFra
     return joined.groupBy("airport_id", "date_key").agg(F.sum("suppressed_cells").alias("suppressed_cells"))
 
 
-def traffic_anomaly_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Airport-months whose screened traffic departs from trend x seasonality by a robust
-    z-score above the threshold; months with suppressed cells are reported but not flagged."""
-    ex = read_extracts(spark, sf_dir)
-    parts = seasonal_rows(build_star(ex).monthly, "total_screened")
-    expected = F.col("trend") * F.col("seasonal_factor")
-    resid = parts.where(expected > 0).withColumn("expected_screened", expected).withColumn(
-        "residual", F.log(F.col("total_screened") / F.col("expected_screened")))
-    scored = robust_scores(resid.where(F.col("residual").isNotNull()), ["airport_id"], "residual")
-    gaps = suppressed_cells(ex.monthly, ex.airports)
+def anomaly_rows(monthly: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Score every airport-month with a screened total, months without traffic included.
+
+    What is expected is the median of the adjusted values within half a year, which an odd month
+    doesn't move, times the seasonal factor. ``residual`` is the departure as a share of that median.
+    """
+    near = Window.partitionBy("airport_id").orderBy(month_index("date_key")).rangeBetween(-6, 6)
+    around = F.array_sort(F.collect_list("adjusted").over(near))  # 13 values at most
+    middle = F.get(around, F.floor((F.size(around) - 1) / 2).cast("int"))
+    parts = seasonal_rows(monthly, "total_screened").withColumn("__level", F.coalesce(middle, F.col("trend")))
+    parts = parts.withColumn("expected_screened", F.col("__level") * F.col("seasonal_factor"))
+    # Around a level of 0, any traffic at all departs by the whole of itself.
+    gap = F.col("total_screened") - F.col("expected_screened")
+    parts = parts.withColumn("residual", F.coalesce(F.try_divide(gap, F.col("__level")), F.signum(gap)))
+    scored = robust_scores(parts, ["airport_id"], "residual", least_spread=ORDINARY_SPREAD)
     out = scored.join(gaps, ["airport_id", "date_key"], "left").withColumn(
         "suppressed_cells", F.coalesce("suppressed_cells", F.lit(0)))
     return out.select("airport_id", "date_key", "total_screened", "expected_screened", "residual", "robust_z",
@@ -170,6 +184,13 @@ def traffic_anomaly_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
                       ((F.abs("robust_z") > ANOMALY_Z) & (F.col("suppressed_cells") == 0)).alias("is_anomaly"))
 
 
+def traffic_anomaly_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Airport-months whose screened traffic departs from its usual level x seasonality by a robust
+    z-score above the threshold; months with suppressed cells are reported but not flagged."""
+    ex = latest_published(read_extracts(spark, sf_dir))
+    return anomaly_rows(build_star(ex).monthly, suppressed_cells(ex.monthly, ex.airports))
+
+
 # Clustering ------------------------------------------------------------------------------------
 
 def cluster_airports_by_route_mix(spark: SparkSession, sf_dir: str, k: int = CLUSTERS,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from skyledger.operators.seasonal import decompose, linear_fit, robust_scores
 from skyledger.plans import analytics
 from skyledger.plans.recovery import recovery_rows
 from skyledger.plans.star import annual_fact, dim_airport, monthly_fact
-from skyledger.sources.staging import read_extracts
+from skyledger.sources.staging import Extracts, read_extracts
+from skyledger.specs import AIRPORTS_SCHEMA, SCREENED_SCHEMA
 
 
 def test_approx_distinct_within_two_percent(spark, data_root):
@@ -113,3 +115,43 @@ def test_models_cover_every_airport(spark, data_root):
     assert raked.where(F.col("imputed") & F.col("estimate").isNull() & F.col("total_pax").isNotNull()).count() == 0
     anomalies = analytics.traffic_anomaly_detection(spark, src)
     assert anomalies.where(F.col("is_anomaly") & (F.col("suppressed_cells") > 0)).count() == 0
+
+
+def _published(spark, figures):
+    """Made-up screening extract: (area, year, month, figure, year of release) for each row."""
+    months = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+    rows = []
+    for geo, year, month, figure, released in figures:
+        for label in ("Total screened traffic", "Total passengers"):
+            row = dict.fromkeys(SCREENED_SCHEMA.fieldNames())
+            row |= {"ref_date": f"{months[month - 1]}-{year % 100:02d}", "geo": geo, "screening_point": "P",
+                    "screened_traffic": label, "value": str(figure), "released_at": datetime(released, 1, 1)}
+            rows.append(tuple(row.values()))
+    names = sorted({f[0] for f in figures})
+    airports = []
+    for i, name in enumerate(names, 1):
+        row = dict.fromkeys(AIRPORTS_SCHEMA.fieldNames(), name) | {"airport_id": i}
+        airports.append(tuple(row.values()))
+    return Extracts(monthly=spark.createDataFrame(rows, SCREENED_SCHEMA), airports=spark.createDataFrame(airports, AIRPORTS_SCHEMA))
+
+
+def test_monthly_models_keep_every_month_and_airport(spark):
+    # Hub: steady but for a month without traffic and one published twice; Late: ten months only; Sinking: falls to nothing
+    hub = [("Hub", y, m, 1000 + m, 2025) for y in range(2017, 2025) for m in range(1, 13)]
+    hub = [(g, y, m, 0 if (y, m) == (2024, 3) else v, r) for g, y, m, v, r in hub] + [("Hub", 2023, 5, 1004, 2024)]
+    late = [("Late", 2024, m, 50 + m, 2025) for m in range(3, 13)]
+    sinking = [("Sinking", y, m, max(2400 - 100 * (12 * (y - 2023) + m), 0), 2025) for y in (2023, 2024) for m in range(1, 13)]
+    ex = analytics.latest_published(_published(spark, hub + late + sinking))
+    monthly = analytics.build_star(ex).monthly
+
+    scored = {(r.airport_id, r.date_key): r for r in
+              analytics.anomaly_rows(monthly, analytics.suppressed_cells(ex.monthly, ex.airports)).collect()}
+    assert len(scored) == 96 + 10 + 24  # first and last months too
+    assert [k for k, r in scored.items() if k[0] == 1 and r.is_anomaly] == [(1, 202403)]
+    assert scored[1, 202305].total_screened == 1005
+
+    ahead = {}
+    for r in analytics.forecast_rows(monthly).collect():
+        ahead.setdefault(r.airport_id, []).append(r.forecast_pax)
+    assert {k: len(v) for k, v in ahead.items()} == {1: 12, 2: 12, 3: 12}
+    assert all(x >= 0 for v in ahead.values() for x in v)
