@@ -19,7 +19,7 @@ IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 #: Text bytes handled at a time inside a task; one longer text is handled alone.
-PIECE_BYTES = 12 << 20
+PIECE_BYTES = 4 << 20
 
 
 @dataclass
