@@ -49,23 +49,25 @@ class LinearModel:
         return self.bias + total + earlier @ self.earlier
 
 
-def fit(texts: np.ndarray, features: np.ndarray, earlier: np.ndarray, truth: np.ndarray) -> LinearModel:
-    """Ridge-penalised logistic regression on the words that tell the classes apart best."""
+def fit(texts: np.ndarray, codes: np.ndarray, known: np.ndarray, earlier: np.ndarray, truth: np.ndarray) -> LinearModel:
+    """Ridge-penalised logistic regression on the words that tell the classes apart best.
+
+    ``texts`` and ``codes`` pair each text with the places of its words in ``known``.
+    """
     share = truth.mean() if len(truth) else 0.0
     if share in (0.0, 1.0):  # one class only: nothing to tell apart
         return LinearModel(-20.0 if share == 0 else 20.0, np.zeros(0, np.uint64), np.zeros(0), np.zeros(earlier.shape[1]))
-    known, code = np.unique(features, return_inverse=True)
-    present = np.bincount(code, minlength=len(known))
-    marked = np.bincount(code, truth[texts], len(known))
-    score = np.abs(marked - present * share) / np.sqrt(present * share * (1 - share))
+    present = np.bincount(codes, minlength=len(known))
+    marked = np.bincount(codes[truth.astype(bool)[texts]], minlength=len(known))
+    score = np.abs(marked - present * share) / np.sqrt(np.maximum(present, 1) * share * (1 - share))
     score[present < LEAST_DOCUMENTS] = 0
     best = np.argsort(-score, kind="stable")[:MODEL_WORDS]
     chosen = np.sort(best[score[best] >= LEAST_DIFFERENCE])
-    column = np.full(len(known), -1)
+    column = np.full(len(known), -1, np.int32)
     column[chosen] = np.arange(len(chosen))
-    used = column[code] >= 0
+    used = column[codes] >= 0
     inputs = np.zeros((len(truth), len(chosen) + earlier.shape[1] + 1))
-    inputs[texts[used], column[code][used]] = 1
+    inputs[texts[used], column[codes[used]]] = 1
     inputs[:, len(chosen):-1] = earlier
     inputs[:, -1] = 1
     penalty = np.full(inputs.shape[1], RIDGE)
@@ -82,21 +84,21 @@ def fit(texts: np.ndarray, features: np.ndarray, earlier: np.ndarray, truth: np.
     return LinearModel(weights[-1], known[chosen], weights[:len(chosen)], weights[len(chosen):-1])
 
 
-def fit_chain(texts: np.ndarray, features: np.ndarray, truths: np.ndarray) -> list[LinearModel]:
-    """One model for each column of ``truths``, in order.
+def fit_chain(texts: np.ndarray, codes: np.ndarray, known: np.ndarray, truths: np.ndarray) -> list[LinearModel]:
+    """One model for each column of ``truths``, in order; the words are given as in ``fit``.
 
     A later model sees the log-odds of the earlier categories as predicted for documents that the
     predicting model hadn't learned from, which is how good they will be on new documents.
     """
     fold, earlier, chain = np.arange(len(truths)) % FOLDS, np.zeros((len(truths), 0)), []
     for truth in truths.T.astype(float):
-        chain.append(fit(texts, features, earlier, truth))
+        chain.append(fit(texts, codes, known, earlier, truth))
         held_out = np.zeros(len(truth))
         for k in range(FOLDS if len(truth) else 0):
             learn = fold != k
             own, place = learn[texts], np.cumsum(learn) - 1
-            model = fit(place[texts[own]], features[own], earlier[learn], truth[learn])
-            held_out[~learn] = model.log_odds(texts, features, earlier)[~learn]
+            model = fit(place[texts[own]], codes[own], known, earlier[learn], truth[learn])
+            held_out[~learn] = model.log_odds(texts[~own], known[codes[~own]], earlier)[~learn]
         earlier = np.column_stack([earlier, np.clip(held_out, -10, 10)])
     return chain
 
@@ -104,7 +106,8 @@ def fit_chain(texts: np.ndarray, features: np.ndarray, truths: np.ndarray) -> li
 def train_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, str]) -> list[LinearModel]:
     """Learn the chain for ``categories`` (name: SQL condition on ``labels``) from a bounded sample.
 
-    Only labelled documents with a text and no null condition count. Copies of a text count once.
+    Only labelled documents with a text and no null condition count. Texts with the same words count
+    once, and as marked if one of them is.
     """
     sample = (labels.select("doc_id", *(F.expr(c).cast("int").alias(f"_{k}") for k, c in enumerate(categories.values())))
               .dropna().dropDuplicates(["doc_id"])
@@ -115,21 +118,31 @@ def train_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: dict[st
         for piece in pieces(batches, "text"):
             words = split_words(piece.column("text"))
             codes = word_features(words)[words.codes]
-            sets = [np.unique(codes[a:b]).tobytes() for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), *(piece.column(t) for t in truths)],
+            sets = [np.unique(codes[a:b]) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+            ends = np.cumsum([0, *map(len, sets)])
+            values = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)), *(piece.column(t) for t in truths)],
                                              names=["words", *truths])
 
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where(F.col("text").isNotNull())
-    rows = chosen.mapInArrow(bags, ", ".join(["words binary", *(f"{t} int" for t in truths)]))
-    rows = rows.toArrow().sort_by("words")
-    bag = rows.column("words").to_pylist()
-    first = np.array([k for k, b in enumerate(bag) if not k or b != bag[k - 1]], int)
-    sets = [np.frombuffer(bag[k], np.uint64) for k in first]
-    texts = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    truth = np.array([rows.column(t).to_numpy()[first] for t in truths]).T.reshape(len(sets), len(truths))
-    order = np.random.default_rng(7).permutation(len(sets))  # sorted rows would put alike texts in one fold
-    place = np.argsort(order)
-    return fit_chain(place[texts], np.concatenate([np.zeros(0, np.uint64), *sets]), truth[order])
+    rows = chosen.mapInArrow(bags, ", ".join(["words array<long>", *(f"{t} int" for t in truths)]))
+    rows = rows.groupBy("words").agg(*(F.max(t).alias(t) for t in truths)).withColumn("key", F.xxhash64("words")).toArrow()
+    truth = np.array([rows.column(t).to_numpy() for t in truths]).T.reshape(rows.num_rows, len(truths))
+    order = np.argsort(rows.column("key").to_numpy())  # the same on every run, and alike texts fall in different folds
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
+    sets = rows.column("words").combine_chunks()
+    del rows
+    texts = np.repeat(place, sets.value_lengths().to_numpy())
+    features = sets.flatten().to_numpy().view(np.uint64)
+    known, present = np.unique(features, return_counts=True)
+    codes = np.searchsorted(known, features).astype(np.int32)
+    del sets, features
+    # Words in too few documents can't be chosen by any model.
+    common = present >= LEAST_DOCUMENTS
+    kept = common[codes]
+    codes = (np.cumsum(common, dtype=np.int32) - 1)[codes[kept]]
+    return fit_chain(texts[kept], codes, known[common], truth[order])
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, categories: dict[str, str], threshold: float = 0.5) -> DataFrame:
