@@ -1,8 +1,7 @@
-"""Approximate nearest neighbours with a forest of random-projection trees."""
+"""Nearest neighbours by inner product, with a random-projection tree that rules out far vectors."""
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,24 +11,32 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.storage import stored
 
-#: Vectors the trees are shaped by at most (all are indexed), trees, and sample vectors in a leaf at most.
-SAMPLE_VECTORS, TREES, LEAF_VECTORS = 50_000, 12, 128
+#: Vectors the tree is shaped by at most (all are indexed), sample vectors in a leaf at most, and
+#: sample vectors a query is compared with first.
+SAMPLE_VECTORS, LEAF_VECTORS, FIRST_VECTORS = 50_000, 2_048, 8_192
 
-#: Indexed vectors a query looks at before it stops opening leaves, and vectors of a leaf compared in one task.
-SEARCHED_VECTORS, BLOCK_VECTORS = 8_000, 4_000
+#: Vectors of a leaf, and queries, that are compared in one task.
+BLOCK_VECTORS, BLOCK_QUERIES = 32_000, 32_000
 
+#: Share of the product of two lengths by which a computed inner product may be off.
+ROUNDING = 1e-12
 
-class Forest:
-    """Trees that halve the sample by random projections. ``nodes``: (direction, threshold, left, right) or a leaf's number."""
+
+class Tree:
+    """Halves the sample by random projections. ``nodes``: (direction, threshold, left, right) or a leaf's number.
+
+    ``centres`` holds the mean of each leaf's sample.
+    """
 
     def __init__(self, sample: np.ndarray, seed: int = 5):
         self.nodes: list[tuple | int] = []
-        self.leaves, self.random = 0, np.random.default_rng(seed)
-        self.roots = [self.grow(sample) for _ in range(TREES)]
+        self.random, centres = np.random.default_rng(seed), []
+        self.grow(sample, centres)
+        self.centres = np.array(centres)
 
-    def grow(self, rows: np.ndarray) -> int:
+    def grow(self, rows: np.ndarray, centres: list[np.ndarray]) -> int:
         node = len(self.nodes)
-        self.nodes.append(self.leaves)
+        self.nodes.append(len(centres))
         if len(rows) > LEAF_VECTORS:
             direction = self.random.standard_normal(rows.shape[1])
             direction /= np.linalg.norm(direction)
@@ -37,42 +44,24 @@ class Forest:
             threshold = float(np.median(along))
             right = along > threshold
             if right.any():  # else half of the vectors are equal along this line, and most likely copies
-                self.nodes[node] = (direction, threshold, self.grow(rows[~right]), self.grow(rows[right]))
+                self.nodes[node] = (direction, threshold, self.grow(rows[~right], centres), self.grow(rows[right], centres))
                 return node
-        self.leaves += 1
+        centres.append(rows.mean(0))
         return node
 
     def place(self, rows: np.ndarray) -> np.ndarray:
-        """The leaf of each row in each tree."""
-        out = np.zeros((len(rows), TREES), np.int32)
-        for tree, root in enumerate(self.roots):
-            stack = [(root, np.arange(len(rows)))]
-            while stack:
-                node, own = stack.pop()
-                if isinstance(split := self.nodes[node], int):
-                    out[own, tree] = split
-                elif len(own):
-                    right = rows[own] @ split[0] > split[1]
-                    stack += [(split[2], own[~right]), (split[3], own[right])]
+        """The leaf of each row."""
+        out = np.zeros(len(rows), np.int32)
+        stack = [(0, np.arange(len(rows)))]
+        while stack:
+            node, own = stack.pop()
+            if isinstance(split := self.nodes[node], int):
+                out[own] = split
+            elif len(own):
+                right = rows[own] @ split[0] > split[1]
+                stack += [(split[2], own[~right]), (split[3], own[right])]
         return out
 
-    def search(self, query: np.ndarray, sizes: np.ndarray) -> list[int]:
-        """Leaves of all trees, nearest first by one queue, until they hold enough vectors.
-
-        A leaf is as far as the widest margin by which the query lies on the other side of a split.
-        """
-        queue, found, held = [(0.0, root) for root in self.roots], [], 0
-        while queue and held < SEARCHED_VECTORS:
-            far, node = heapq.heappop(queue)
-            while not isinstance(split := self.nodes[node], int):
-                margin = float(query @ split[0]) - split[1]
-                near, other = (split[3], split[2]) if margin > 0 else (split[2], split[3])
-                heapq.heappush(queue, (max(far, abs(margin)), other))
-                node = near
-            found.append(split)
-            held += sizes[split]
-        return found
-
 
 def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
@@ -81,11 +70,12 @@ def matrix(column: pa.Array) -> np.ndarray:
 def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     """The ``k`` rows of ``vectors`` (vec_id, embedding) with the largest inner product for each query row.
 
-    ``queries`` is the condition that makes a row a query. Every row is indexed; the forest is
-    shaped by a bounded sample. Vectors get one more coordinate that evens out their lengths, which
-    turns the largest inner product into the smallest distance. Candidates from the opened leaves
-    are scored exactly in double precision. A leaf with very many vectors, such as copies of one,
-    is compared in blocks by several tasks.
+    ``queries`` is the condition that makes a row a query. The result is exact: a query is first
+    compared with some vectors, whose k-th best score the true neighbours reach too, and then with
+    every leaf of the tree that can hold such a score by its centre and radius. Clustered vectors
+    leave few leaves to open; evenly spread ones of many dimensions leave nearly all, so that the
+    work grows with queries times vectors. Large leaves and many queries are compared in blocks by
+    several tasks.
 
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller vec_id, and all
     candidates are returned if there are fewer than ``k``. Rows with the query's own vec_id are no
@@ -97,69 +87,86 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20) -> DataFra
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     valid = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), queries.alias("query")).where(
         F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    usual = valid.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    usual = valid.groupBy(F.size("embedding").alias("n")).agg(
+        F.count(F.lit(1)).alias("count"), F.count_if("query").alias("queries")).orderBy(F.desc("count"), "n").first()
     if usual is None:
         return spark.createDataFrame([], schema)
     valid = valid.where(F.size("embedding") == usual["n"])
-    squares = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x)
-    longest = valid.agg(F.max(squares)).first()[0]
-
-    def widened(rows: np.ndarray) -> np.ndarray:
-        return np.column_stack([rows, np.sqrt(np.maximum(longest - (rows * rows).sum(1), 0))])
+    query_blocks = max(-(-usual["queries"] // BLOCK_QUERIES), 1)
 
-    sample = valid.select("embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).toArrow()
-    forest = spark.sparkContext.broadcast(Forest(widened(matrix(sample.column("embedding").combine_chunks()))))
+    sample = valid.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).toArrow()
+    shape = matrix(sample.column("embedding").combine_chunks())
+    first_ids, at = np.unique(sample.column("vec_id").to_numpy()[:FIRST_VECTORS], return_index=True)
+    shared = spark.sparkContext.broadcast((Tree(shape), first_ids, shape[at]))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = shared.value[0]
         for batch in batches:
-            leaves = forest.value.place(widened(matrix(batch.column("embedding"))))
-            rows = pa.array(np.repeat(np.arange(len(leaves)), TREES))
+            rows = matrix(batch.column("embedding"))
+            leaf = tree.place(rows)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(leaves.ravel()), batch.column("vec_id").take(rows), batch.column("embedding").take(rows)],
-                names=["leaf", "vec_id", "embedding"])
+                [pa.array(leaf), pa.array(np.linalg.norm(rows - tree.centres[leaf], axis=1)), batch.column("vec_id"), batch.column("embedding")],
+                names=["leaf", "away", "vec_id", "embedding"])
 
-    indexed = stored(valid.select("vec_id", "embedding").mapInArrow(index, "leaf int, vec_id long, embedding array<double>"), "index")
-    sizes = np.zeros(forest.value.leaves, np.int64)
-    for row in indexed.groupBy("leaf").count().collect():
-        sizes[row["leaf"]] = row["count"]
+    indexed = stored(valid.select("vec_id", "embedding").mapInArrow(
+        index, "leaf int, away double, vec_id long, embedding array<double>"), "index")
+    leaves = len(shared.value[0].centres)
+    blocks, radius = np.zeros(leaves, np.int64), np.zeros(leaves)
+    for row in indexed.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.max("away").alias("radius")).collect():
+        blocks[row["leaf"]], radius[row["leaf"]] = -(-row["n"] // BLOCK_VECTORS), row["radius"]
 
     def open_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = matrix(batch.column("embedding"))
-            found = [forest.value.search(q, sizes) for q in np.column_stack([rows, np.zeros(len(rows))])]
-            leaf = np.array([x for f in found for x in f], np.int64)
-            row = np.repeat(np.arange(len(rows)), [len(f) for f in found])
-            blocks = np.maximum(-(-sizes[leaf] // BLOCK_VECTORS), 1)
-            leaf, row, part = np.repeat(leaf, blocks), np.repeat(row, blocks), np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-            row = pa.array(row)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(leaf, pa.int32()), pa.array(part, pa.int32()), batch.column("vec_id").take(row), batch.column("embedding").take(row)],
-                names=["leaf", "part", "vec_id", "embedding"])
-
-    asked = valid.where("query").select("vec_id", "embedding").mapInArrow(
-        open_leaves, "leaf int, part int, vec_id long, embedding array<double>")
-    parts = spark.createDataFrame(
-        [(leaf, int(-(-n // BLOCK_VECTORS))) for leaf, n in enumerate(sizes.tolist()) if n], "leaf int, parts int")
-    held = indexed.join(F.broadcast(parts), "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
+        tree, ids, first = shared.value
+        reach = np.linalg.norm(tree.centres, axis=1) + radius
+        for whole in batches:
+            for a in range(0, whole.num_rows, 256):
+                batch = whole.slice(a, 256)
+                rows = matrix(batch.column("embedding"))
+                length = np.linalg.norm(rows, axis=1)
+                scores = rows @ first.T
+                scores[batch.column("vec_id").to_numpy()[:, None] == ids] = -np.inf
+                least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) >= k else np.full(len(rows), -np.inf)
+                least -= ROUNDING * length * reach.max()
+                most = rows @ tree.centres.T + length[:, None] * (radius + ROUNDING * reach)
+                row, leaf = np.nonzero(~(most < least[:, None]) & (blocks > 0))
+                n = blocks[leaf]
+                part = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                row, leaf = np.repeat(row, n), np.repeat(leaf, n)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(leaf, pa.int32()), pa.array(part, pa.int32()), batch.column("share").take(pa.array(row)), pa.array(least[row]),
+                     batch.column("vec_id").take(pa.array(row)), batch.column("embedding").take(pa.array(row))],
+                    names=["leaf", "part", "share", "least", "vec_id", "embedding"])
+
+    share = F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int").alias("share")
+    asked = valid.where("query").select("vec_id", "embedding", share).mapInArrow(
+        open_leaves, "leaf int, part int, share int, least double, vec_id long, embedding array<double>")
+    parts = spark.createDataFrame([(leaf, n) for leaf, n in enumerate(blocks.tolist()) if n], "leaf int, parts int")
+    held = indexed.drop("away").join(F.broadcast(parts), "leaf").withColumn(
+        "part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int")).withColumn(
+        "share", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
 
     def compare(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        found = []
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if queries.num_rows and rows.num_rows:
-            order = np.argsort(rows.column("vec_id").to_numpy(), kind="stable")
-            ids = rows.column("vec_id").to_numpy()[order]
-            other = matrix(rows.column("embedding").combine_chunks())[order]
-            own = queries.column("vec_id").to_numpy()
-            for a in range(0, len(own), 256):
-                scores = matrix(queries.column("embedding").slice(a, 256).combine_chunks()) @ other.T
-                scores[own[a:a + 256, None] == ids[None]] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                found.append((np.repeat(own[a:a + 256], best.shape[1]), ids[best].ravel(), np.take_along_axis(scores, best, 1).ravel()))
-        query, vec, score = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
-        real = np.isfinite(score)
-        return pa.table({"query_id": query[real], "vec_id": vec[real], "score": score[real]})
-
-    found = asked.groupBy("leaf", "part").cogroup(held.groupBy("leaf", "part")).applyInArrow(
-        compare, "query_id long, vec_id long, score double")
+            ids, other = rows.column("vec_id").to_numpy(), matrix(rows.column("embedding").combine_chunks())
+            own, least = queries.column("vec_id").to_numpy(), queries.column("least").to_numpy()
+            for a in range(0, len(own), 64):
+                scores = matrix(queries.column("embedding").slice(a, 64).combine_chunks()) @ other.T
+                row, at = np.nonzero((scores >= least[a:a + 64, None]) & (own[a:a + 64, None] != ids))
+                score = scores[row, at]
+                order = np.lexsort([ids[at], -score, row])
+                row, at, score = row[order], at[order], score[order]
+                # A vec_id that stands on several rows takes one place.
+                pair = np.unique(np.stack([row, ids[at]]), axis=1, return_index=True)[1]
+                pair.sort()
+                row, at, score = row[pair], at[pair], score[pair]
+                best = np.arange(len(row)) - np.searchsorted(row, row) < k
+                found.append((own[a:a + 64][row[best]], ids[at[best]], score[best]))
+        query, vec, score = (np.concatenate(x) for x in zip(*found, strict=True))
+        return pa.table({"query_id": query, "vec_id": vec, "score": score})
+
+    keys = ["leaf", "part", "share"]
+    found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(compare, "query_id long, vec_id long, score double")
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
