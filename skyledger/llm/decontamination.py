@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.words import hash_words, mix, pieces, split_words, window_hashes, windows_inside
+from skyledger.llm.storage import stored
+from skyledger.llm.words import Words, hash_words, mix, pieces, split_words, window_hashes, windows_inside
 
 SHINGLE_WORDS = 5
 
@@ -23,36 +24,57 @@ RADIUS = 20
 _SHIFTS = np.arange(0, 64, 8, dtype=np.uint64)
 
 
+def run_sums(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    total = np.concatenate([[0.0], np.cumsum(values)])
+    return total[starts + counts] - total[starts]
+
+
 def fingerprints(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """SimHash of runs of shingles: each bit is the sign of the weights of shingles with and without it."""
+    """SimHash of runs of shingles: each bit is the sign of the weights of shingles with and without it.
+
+    A shingle of weight 0 is unknown and weighs as much as the known ones of its run on average.
+    """
+    unknown = (weights == 0).astype(float)
+    mean = run_sums(weights, starts, counts) / np.maximum(run_sums(1 - unknown, starts, counts), 1)
     out = np.zeros(len(starts), np.uint64)
     for bit in range(64):
-        signed = np.where(shingles >> np.uint64(bit) & np.uint64(1), weights, -weights)
-        total = np.concatenate([[0.0], np.cumsum(signed)])
-        out |= (total[starts + counts] - total[starts] > 0).astype(np.uint64) << np.uint64(bit)
+        sign = np.where(shingles >> np.uint64(bit) & np.uint64(1), 1.0, -1.0)
+        total = run_sums(sign * weights, starts, counts)
+        if unknown.any():
+            total += mean * run_sums(sign * unknown, starts, counts)
+        out |= (total > 0).astype(np.uint64) << np.uint64(bit)
     return out
 
 
+def item_shingles(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of some texts, the hashes of their shingles, and the word at which each starts."""
+    words = split_words(texts, lower=True)
+    starts = windows_inside(words, SHINGLE_WORDS)
+    return words, mix(window_hashes(hash_words(words.vocabulary)[words.codes], SHINGLE_WORDS))[starts], starts
+
+
 class BenchmarkIndex:
-    """Items of a benchmark, to be looked up by shingle and by the blocks of their fingerprints."""
+    """Items of a benchmark, to be looked up by shingle and by the blocks of their fingerprints.
+
+    ``shared`` and ``holders``: the shingles that several items of the whole benchmark hold, and how many do.
+    """
 
-    def __init__(self, ids: list[int | None], texts: list[str | None]):
-        words = split_words(pa.array(texts, pa.string()), lower=True)
-        shingles = mix(window_hashes(hash_words(words.vocabulary)[words.codes], SHINGLE_WORDS))
-        starts = windows_inside(words, SHINGLE_WORDS)
+    def __init__(self, ids: list[int | None], texts: list[str | None], shared: np.ndarray, holders: np.ndarray):
+        words, shingles, starts = item_shingles(pa.array(texts, pa.string()))
         item = words.text_of_word()[starts]
         self.ids, self.sizes = np.array(ids, object), words.counts
         self.counts = np.bincount(item, minlength=len(ids))
-        self.sets = np.split(shingles[starts], np.cumsum(self.counts)[:-1])
-        pairs = np.unique(np.stack([shingles[starts], item.astype(np.uint64)]), axis=1)
-        self.known, self.shared = np.unique(pairs[0], return_counts=True)
-        order = np.argsort(shingles[starts], kind="stable")
-        self.shingle, self.item = shingles[starts][order], item[order]
+        self.sets = np.split(shingles, np.cumsum(self.counts)[:-1])
+        self.known = np.unique(shingles)
+        self.weights = np.ones(len(self.known))
+        self.weights[np.searchsorted(self.known, shared)] = 1 / holders
+        order = np.argsort(shingles, kind="stable")
+        self.shingle, self.item = shingles[order], item[order]
         self.place = (starts - words.first[item])[order]
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.known & np.uint64((1 << 22) - 1)] = True
         first = np.cumsum(self.counts) - self.counts
-        self.prints = fingerprints(shingles[starts], self.weight(shingles[starts]), first, self.counts)
+        self.prints = fingerprints(shingles, self.weight(shingles), first, self.counts)
         # For each of the eight blocks of bits, the items whose block is within RADIUS // 8 bits of each value.
         apart = np.bitwise_count(np.arange(256)[:, None] ^ np.arange(256)[None]) <= RADIUS // 8
         self.near = []
@@ -61,11 +83,11 @@ class BenchmarkIndex:
             self.near.append([np.concatenate([by_value[u] for u in np.flatnonzero(row)]) for row in apart])
 
     def weight(self, shingles: np.ndarray) -> np.ndarray:
-        """Weight of a shingle: one over the number of items that hold it, as shared phrasing proves little."""
+        """One over the number of items that hold a shingle, as shared phrasing proves little; 0 if it is unknown."""
         if not len(self.known):
-            return np.ones(len(shingles))
+            return np.zeros(len(shingles))
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return np.where(self.known[at] == shingles, 1 / self.shared[at], 1.0)
+        return np.where(self.known[at] == shingles, self.weights[at], 0.0)
 
     def windows(self, shingles: np.ndarray, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
         """Starts and sizes in shingles of the item-sized windows to look at in one text.
@@ -92,8 +114,10 @@ class BenchmarkIndex:
             window = np.unique(shingles[start:start + count])
             for item in near.tolist():
                 own = np.unique(self.sets[item])
-                both = self.weight(np.intersect1d(own, window, assume_unique=True)).sum()
-                score = both / (self.weight(own).sum() + self.weight(window).sum() - both)
+                common = np.intersect1d(own, window, assume_unique=True)
+                total = self.weight(own).sum()
+                # What the item doesn't hold weighs as much as its own shingles on average.
+                score = self.weight(common).sum() / (total + (len(window) - len(common)) * total / len(own))
                 if score >= least and score > best.get(item, (0, 0, 0, 0.0))[3]:
                     best[item] = (item, start, count + SHINGLE_WORDS - 1, float(score))
         return list(best.values())
@@ -105,7 +129,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least: float =
     Item-sized windows of whole texts are compared with the items by 64-bit SimHash fingerprints of
     their five-word shingles. Two fingerprints within the radius agree in one of eight blocks but
     for two bits, so looking up the blocks finds all of them. The candidates are then compared
-    exactly, by the Jaccard similarity of their weighted shingles. Case (A-Z) doesn't matter.
+    exactly, by the Jaccard similarity of their shingles. A shingle weighs one over the number of
+    items of the whole benchmark that hold it, and one that isn't in the compared item as much as
+    the item's own on average. Case (A-Z) doesn't matter.
 
     Returns one row for each document and item alike by ``least`` or more: doc_id, item_id,
     first_word, n_words and similarity of the most similar window. Texts and items of under five
@@ -116,10 +142,27 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least: float =
     blocks = -(-items.count() // BLOCK_ITEMS)
     schema = "doc_id long, item_id long, first_word int, n_words int, similarity double"
     found = docs.sparkSession.createDataFrame([], schema)
+    if not blocks:
+        return found
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces([batch], "text"):
+                words, shingles, starts = item_shingles(piece.column("text"))
+                item = words.text_of_word()[starts]
+                pairs = np.unique(np.stack([shingles, item.astype(np.uint64)]), axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("block").take(pa.array(pairs[1].astype(np.int64))), pa.array(pairs[0].view(np.int64))], names=["block", "shingle"])
+
+    listed = stored(items.select("block", "text").mapInArrow(list_shingles, "block long, shingle long"), "shingles")
+    shared = stored(listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"), "shared")
     for k in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(
-            BenchmarkIndex(block.column("item_id").to_pylist(), block.column("text").to_pylist()))
+        block = items.where(F.col("block") == k).toArrow()
+        own = shared.join(listed.where(F.col("block") == k), "shingle", "left_semi").toArrow()
+        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(
+            block.column("item_id").to_pylist(), block.column("text").to_pylist(),
+            own.column("shingle").to_numpy().view(np.uint64), own.column("holders").to_numpy()))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for piece in pieces(batches, "text"):
