@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,10 +25,29 @@ MODEL_WORDS, LEAST_DOCUMENTS, FOLDS = 512, 8, 4
 LEAST_DIFFERENCE, RIDGE = 4.0, 0.1
 
 
+#: The ASCII characters that are neither letters nor digits.
+SIGNS = bytes(c for c in range(128) if not chr(c).isalnum())
+
+
+def bare_word(word: bytes) -> bytes:
+    """A word from its first to its last letter or digit, without case (A-Z); one that has none stays whole.
+
+    Accents and vowel signs that follow the last letter belong to it.
+    """
+    bare = word.strip(SIGNS)
+    if bare and (bare[0] > 127 or bare[-1] > 127):
+        text = bare.decode(errors="surrogateescape")
+        solid = [k for k, c in enumerate(text) if c.isalnum()]
+        end = solid[-1] + 1 if solid else 0
+        while 0 < end < len(text) and unicodedata.category(text[end])[0] == "M":
+            end += 1
+        bare = text[solid[0] if solid else 0:end].encode(errors="surrogateescape")
+    return (bare or word).lower()
+
+
 def word_features(words: Words) -> np.ndarray:
-    """A hash of each distinct word without case (A-Z) and outer punctuation."""
-    bare = (w.strip(b".,;:!?\"'()").lower() for w in words.vocabulary.to_pylist())
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, bare), np.uint64, len(words.vocabulary))
+    """A hash of each distinct word without case (A-Z) and outer signs."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(bare_word, words.vocabulary.to_pylist())), np.uint64, len(words.vocabulary))
 
 
 @dataclass
