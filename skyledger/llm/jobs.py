@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.byte_bpe import decode_ids, encode_texts
 from skyledger.llm.decontamination import contaminated_documents
+from skyledger.llm.divergence_audit import source_divergence
+from skyledger.llm.filter_audit import filter_interactions, with_text_checks
 from skyledger.llm.html_text import main_text
 from skyledger.llm.jaccard_join import near_duplicates
 from skyledger.llm.packing import packed_sequences
@@ -22,6 +25,9 @@ from skyledger.llm.vector_search import nearest_vectors
 #: What the labels say of a document, in the order in which the toxicity chain predicts it.
 TOXICITY_CHAIN = {"low_quality": "quality = 0", "toxic": "toxic = 1"}
 
+#: The text checks as a chain of filters, by the letter that stands for each in an order.
+FILTERS = {"A": "few_words", "B": "repetitive", "C": "shouting", "D": "has_signs", "E": "repeated"}
+
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -77,3 +83,23 @@ def search_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def extract_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every web page."""
     return main_text(table(spark, source_dir, "pages"))
+
+
+def audit_filters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of five quality filters removes from each source, in every order of the filters."""
+    checked = with_text_checks(table(spark, source_dir, "documents"))
+    labels = table(spark, source_dir, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return filter_interactions(checked.join(labels, "doc_id", "left"), "source", {k: F.col(c) for k, c in FILTERS.items()},
+                               {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def audit_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each source's use of words departs from that of the other sources of its language."""
+    return source_divergence(table(spark, source_dir, "documents"))
+
+
+def encode_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprints of every document's byte-level token ids and of the text decoded from them."""
+    decoded = decode_ids(encode_texts(table(spark, source_dir, "documents")))
+    return decoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
