@@ -1,10 +1,10 @@
 """Staging and the full star-schema refresh.
 
 ``stage`` lands the four source tables unchanged as staging tables. ``refresh`` rebuilds the
-whole star schema from the extracts: it writes the five tables into a new version folder
-(dimensions first), validates what was written (repeated keys and nulls in required columns
-block the commit), runs the data-quality report on the written tables, and commits the version
-last. Readers resolve the latest committed version, so they never see half a refresh; a run
+whole star schema from the extracts: it builds the five tables and validates them before it
+writes anything (repeated keys and nulls in required columns stop the refresh), writes them into
+a new version folder (dimensions first), runs the data-quality report on the written tables, and
+commits the version last. Readers resolve the latest committed version, so they never see half a refresh; a run
 stopped part way leaves an uncommitted folder that no reader picks up, and simply runs again.
 """
 
@@ -31,7 +31,7 @@ STAR_ORDER = (DIM_AIRPORT, DIM_DATE, FACT_AIRPORT_ANNUAL, FACT_AIRPORT_MONTHLY,
 
 
 class StarValidationError(RuntimeError):
-    """The built tables break a key or required-column rule; nothing was committed."""
+    """The built tables break a key or required-column rule; nothing was written."""
 
 
 def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -67,31 +67,37 @@ def star_tables(star: Star) -> dict[str, DataFrame]:
     }
 
 
-def refresh(spark: SparkSession, ex: Extracts, root: str) -> DataFrame:
-    """Rebuild, validate, report and commit the star schema under ``root``; row counts per table."""
-    version = new_run_id()
-    base = version_path(root, version)
-    for name, df in star_tables(build_star(ex)).items():  # dimensions before facts
-        df.write.parquet(f"{base}/{name}")
-    written = {spec.name: spark.read.parquet(f"{base}/{spec.name}") for spec in STAR_ORDER}
-
+def require_valid(tables: dict[str, DataFrame]) -> None:
+    """Raise ``StarValidationError`` if a star-schema table repeats a key or lacks a required value."""
     # Only per-table counts come back: at most one row per table, and one per required column.
-    repeated = {r.table_name: r.keys for r in primary_key_violations(written)
+    repeated = {r.table_name: r.keys for r in primary_key_violations(tables)
                 .groupBy("table_name").agg(F.count(F.lit(1)).alias("keys")).collect()}
     nulls = {(r.table_name, r.column_name): r.null_rows
-             for r in not_null_violations(written).where(F.col("null_rows") > 0).collect()}
+             for r in not_null_violations(tables).where(F.col("null_rows") > 0).collect()}
     if repeated or nulls:
-        raise StarValidationError(f"refresh {version} not committed: repeated key values per table {repeated}, "
-                                  f"null required values {nulls}")
+        raise StarValidationError(f"nothing was written: repeated key values per table {repeated}, null required values {nulls}")
+
 
-    star = Star(dim_airport=written["dim_airport"], dim_date=written["dim_date"],
-                annual=written["fact_airport_annual"], monthly=written["fact_airport_monthly"],
-                airline=written["fact_airline_monthly"])
-    quality_report(star, ex.annual).write.parquet(f"{base}/data_quality_report")
+def refresh(spark: SparkSession, ex: Extracts, root: str) -> DataFrame:
+    """Rebuild, validate, write, report and commit the star schema under ``root``; row counts per table."""
+    star = build_star(ex)
+    require_valid(star.tables())  # its facts are checkpointed, so they are not built again for writing
+    version = new_run_id()
+    base = version_path(root, version)
+    for name, df in star_tables(star).items():  # dimensions before facts
+        df.write.parquet(f"{base}/{name}")
+    written = {spec.name: spark.read.parquet(f"{base}/{spec.name}") for spec in STAR_ORDER}
+    quality_report(star_of(written), ex.annual).write.parquet(f"{base}/data_quality_report")
     commit_version(spark, root, version, [spec.name for spec in STAR_ORDER] + ["data_quality_report"])
     return _row_counts(spark, {spec.name: read_committed(spark, root, spec.name, version) for spec in STAR_ORDER})
 
 
+def star_of(tables: dict[str, DataFrame]) -> Star:
+    """The star over written tables."""
+    return Star(dim_airport=tables["dim_airport"], dim_date=tables["dim_date"], annual=tables["fact_airport_annual"],
+                monthly=tables["fact_airport_monthly"], airline=tables["fact_airline_monthly"])
+
+
 # Queries over a folder of source tables ------------------------------------------------------
 
 def stage_raw_extracts(spark: SparkSession, sf_dir: str) -> DataFrame:

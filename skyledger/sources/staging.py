@@ -2,7 +2,7 @@
 
 Every extract column is text except the release timestamp, and nothing is inferred, trimmed,
 parsed or dropped: the staging tables hold exactly the published rows. A file that lacks a
-declared column, or names it differently, is rejected before any data is read.
+declared column is rejected before any data is read.
 """
 
 from __future__ import annotations
@@ -19,31 +19,63 @@ class SchemaMismatch(ValueError):
     """A source file does not carry the declared columns."""
 
 
-def _file_columns(spark: SparkSession, path: str, fmt: str) -> list[str]:
+def _file_schema(spark: SparkSession, path: str, fmt: str) -> StructType:
     if fmt == "parquet":
-        return spark.read.parquet(path).columns  # footer only
+        return spark.read.parquet(path).schema  # footer only
     if fmt == "csv":
-        return spark.read.options(header=True, inferSchema=False).csv(path).columns
+        return spark.read.options(header=True, inferSchema=False).csv(path).schema
     raise ValueError(f"unsupported staging format: {fmt!r}")
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read one extract with its declared schema, failing on missing or renamed columns."""
-    found = _file_columns(spark, path, fmt)
-    missing = [f.name for f in schema.fields if f.name not in found]
+    """Read one extract with its declared schema, failing on missing or renamed columns.
+
+    Columns that the schema doesn't declare follow the declared ones, unchanged.
+    """
+    found = _file_schema(spark, path, fmt)
+    declared = {f.name: f for f in schema.fields}
+    missing = [name for name in declared if name not in found.fieldNames()]
     if missing:
-        raise SchemaMismatch(f"{path}: missing declared columns {missing}; found {found}")
+        raise SchemaMismatch(f"{path}: missing declared columns {missing}; found {found.fieldNames()}")
+    others = [f.name for f in found.fields if f.name not in declared]
+    # CSV columns are positional: the file's own order is read, then projected.
+    file_schema = StructType([declared.get(f.name, f) for f in found.fields])
     if fmt == "csv":
-        # CSV columns are positional: keep the file's header order, then project.
-        by_name = {f.name: f for f in schema.fields}
-        file_schema = StructType([by_name.get(c, StructField(c, StringType(), True)) for c in found])
         df = (spark.read.schema(file_schema)
               .options(header=True, escape='"', multiLine=True, enforceSchema=False,
                        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
               .csv(path))
     else:
-        df = spark.read.schema(schema).parquet(path)
-    return df.select(*schema.fieldNames())
+        df = spark.read.schema(file_schema).parquet(path)
+    return df.select(*declared, *others)
+
+
+def column_name(header: str) -> str:
+    """The column that a published header stands for: 'GEO' and 'Screening point' are geo and screening_point."""
+    return "_".join(header.removeprefix("\ufeff").lower().split())
+
+
+def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a CSV file, or a folder of them, as the statistics agency publishes it.
+
+    Headers are matched to declared columns by name, whatever their order; every column is text and
+    stays as published. Published files carry no release time, so ``released_at`` is left out unless
+    the file has it. A missing declared column, or two headers for one column, is refused before any
+    row is read. Undeclared columns follow the declared ones under their own column names.
+
+    A field may hold commas, quotes and outer spaces, but no line end, so that large files are read
+    in parallel. A row with another number of fields than the header fails the job.
+    """
+    headers = _file_schema(spark, path, "csv").fieldNames()
+    found = [column_name(h) for h in headers]
+    declared = [f.name for f in schema.fields if f.name != "released_at" or "released_at" in found]
+    missing = [name for name in declared if name not in found]
+    if missing or len(set(found)) < len(found):
+        raise SchemaMismatch(f"{path}: missing columns {missing}, repeated ones {sorted({c for c in found if found.count(c) > 1})}")
+    rows = (spark.read.schema(StructType([StructField(h, StringType()) for h in headers]))
+            .options(header=True, escape='"', enforceSchema=False, mode="FAILFAST", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            .csv(path).toDF(*found))
+    return rows.select(*declared, *(c for c in found if c not in declared))
 
 
 class Extracts:

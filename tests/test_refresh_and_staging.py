@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +29,13 @@ def test_missing_column_is_rejected(spark, data_root, scratch):
         read_declared(spark, f"{scratch}/renamed", ANNUAL_SCHEMA)
 
 
+def test_undeclared_columns_are_staged_too(spark, data_root, scratch):
+    ex = read_extracts(spark, f"{data_root}/sf0.001")
+    ex.annual.select(F.lit("kept").alias("note"), "*").write.parquet(f"{scratch}/wider")
+    wider = read_declared(spark, f"{scratch}/wider", ANNUAL_SCHEMA)
+    assert wider.columns == [*ANNUAL_SCHEMA.fieldNames(), "note"] and wider.first().note == "kept"
+
+
 def test_csv_round_trip(spark, odd_root, scratch):
     ex = read_extracts(spark, odd_root)
     src = ex.annual.select(*[c for c in ex.annual.columns if c != "released_at"])
@@ -61,7 +70,7 @@ def test_refresh_blocks_repeated_keys(spark, data_root, scratch):
     root = f"{scratch}/star_bad"
     with pytest.raises(StarValidationError):
         refresh(spark, doubled, root)
-    assert committed_version(spark, root) is None
+    assert committed_version(spark, root) is None and not os.path.exists(root)  # no table files either
 
 
 def test_reset_and_interrupted_refresh(spark, data_root, scratch):
