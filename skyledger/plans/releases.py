@@ -126,7 +126,7 @@ CELLS_SCHEMA = StructType([*[StructField(c, StringType(), True) for c in SCREENI
 PARTITIONS = [StructField("v", StringType(), True), StructField("date_key", IntegerType(), True)]
 
 
-def _read_months(spark: SparkSession, root: str, name: str, schema: StructType, months: dict[int, str]) -> DataFrame:
+def read_months(spark: SparkSession, root: str, name: str, schema: StructType, months: dict[int, str]) -> DataFrame:
     """Stored rows of ``months``, each month from the merge that last wrote it."""
     fields = [f for f in schema.fields if f.name != "date_key"] + PARTITIONS
     if not months:
@@ -157,11 +157,11 @@ def merge_release(spark: SparkSession, root: str, release: DataFrame, airports:
     if not touched:
         return version
     held = committed_parts(spark, root)
-    before = _read_months(spark, root, "cells", CELLS_SCHEMA, {k: held[str(k)] for k in touched if str(k) in held})
+    before = read_months(spark, root, "cells", CELLS_SCHEMA, {k: held[str(k)] for k in touched if str(k) in held})
     # Adaptive execution splits a month that holds most of a release over several tasks.
     (merge_versions(before, latest, cell).hint("rebalance", "date_key")
      .write.partitionBy("date_key").parquet(version_path(f"{root}/cells", version)))
-    cells = _read_months(spark, root, "cells", CELLS_SCHEMA, dict.fromkeys(touched, version))
+    cells = read_months(spark, root, "cells", CELLS_SCHEMA, dict.fromkeys(touched, version))
     fact = monthly_fact_from_counted(monthly_counted(cells.drop("date_key")), airports)
     (fact.hint("rebalance", "date_key").write.partitionBy("date_key")
      .parquet(version_path(f"{root}/fact", version)))
@@ -174,7 +174,7 @@ def read_merged_fact(spark: SparkSession, root: str) -> DataFrame:
     before the first release with a keyed row."""
     months = {int(k): v for k, v in committed_parts(spark, root).items()}
     schema = StructType([f for f in FACT_AIRPORT_MONTHLY.schema.fields if f.name != "fact_id"])
-    return conform_to_spec(_read_months(spark, root, "fact", schema, months), FACT_AIRPORT_MONTHLY).drop("fact_id")
+    return conform_to_spec(read_months(spark, root, "fact", schema, months), FACT_AIRPORT_MONTHLY).drop("fact_id")
 
 
 def upsert_release_into_monthly_fact(spark: SparkSession, sf_dir: str) -> DataFrame:

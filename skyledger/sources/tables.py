@@ -103,7 +103,8 @@ def committed_parts(spark: SparkSession, root: str) -> dict[str, str]:
 
 
 def read_committed(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
-    version = version or committed_version(spark, root)
+    """A table of the given version, or else of the latest one that holds it."""
+    version = version or committed_parts(spark, root).get(name)
     if version is None:
-        raise FileNotFoundError(f"no committed table set under {root}")
+        raise FileNotFoundError(f"no committed table {name} under {root}")
     return spark.read.parquet(f"{version_path(root, version)}/{name}")
