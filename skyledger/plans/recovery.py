@@ -6,6 +6,8 @@ All measures are computed from the fact tables of the star schema, built in the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ SCORECARD_YEAR = 2024
 SHIFT_YEAR = 2024
 SLICE_YEARS = (2023, 2024)
 SLICE_PROVINCE = "Northmark"
+TREND_CITIES = ("Grand Meridian", "Barrèulbar", "Venzelostsel")
+TREND_YEARS = (2022, 2024)
 RECOVERY_FROM_KEY = 202001
 
 
@@ -191,6 +195,21 @@ def airport_detail_rows(monthly: DataFrame, dim: DataFrame, calendar: DataFrame,
                     pct("total_pax", "baseline_pax").alias("recovery_pct")))
 
 
+def city_trend_rows(monthly: DataFrame, dim: DataFrame, cities: Sequence[str], years: Sequence[int]) -> DataFrame:
+    """Monthly passengers, route mix and recovery of all airports of the named cities together.
+
+    A city is chosen by its exact name; naming it twice, or one that no airport has, changes nothing.
+    The 2019 figures stay whatever years are chosen.
+    """
+    chosen = dim.where(F.col("city").isin(*cities)).select("airport_id").distinct()
+    parts = {"domestic_pct": "domestic_pax", "transborder_pct": "transborder_pax", "intl_pct": "intl_pax"}
+    totals = (monthly.where(key_year("date_key").isin(BASELINE_YEAR, *years)).join(chosen, "airport_id", "left_semi")
+              .groupBy("date_key").agg(*(F.sum(c).alias(c) for c in ("total_pax", *parts.values()))))
+    based = with_same_month_baseline(totals, [], "total_pax", BASELINE_YEAR, "baseline_pax")
+    return (shares(based.where(key_year("date_key").isin(*years)), parts, "total_pax")
+            .select("date_key", "total_pax", *parts, "baseline_pax", pct("total_pax", "baseline_pax").alias("recovery_pct")))
+
+
 # Airline measures -------------------------------------------------------------------------------
 
 def airline_recovery_rows(airline: DataFrame) -> DataFrame:
@@ -325,6 +344,12 @@ def report_airport_detail(spark: SparkSession, sf_dir: str) -> DataFrame:
     return airport_detail_rows(star.monthly, star.dim_airport, star.dim_date)
 
 
+def city_selection_trend(spark: SparkSession, sf_dir: str, cities: Sequence[str] = TREND_CITIES, years: Sequence[int] = TREND_YEARS) -> DataFrame:
+    """Monthly trend of the cities and years that a report's reader picks by name."""
+    ex = read_extracts(spark, sf_dir)
+    return city_trend_rows(build_star(ex).monthly, dim_airport(ex.airports), cities, years)
+
+
 def airline_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     return airline_recovery_rows(build_star(read_extracts(spark, sf_dir)).airline)
 

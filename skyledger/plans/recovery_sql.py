@@ -158,6 +158,19 @@ JOIN {_SELECTED} s ON s.airport_id = f.airport_id
 JOIN dim_date d ON d.date_key = f.date_key AND d.year IN (2023, 2024)
 LEFT JOIN fact_airport_monthly b ON b.airport_id = f.airport_id AND b.date_key = 201900 + f.date_key % 100"""
 
+CITY_TREND_SQL = f"""
+WITH {STAR_CTES},
+t AS (SELECT date_key, CAST(sum(total_pax) AS BIGINT) AS total_pax, sum(domestic_pax) AS domestic_pax,
+             sum(transborder_pax) AS transborder_pax, sum(intl_pax) AS intl_pax
+      FROM fact_airport_monthly
+      WHERE airport_id IN (SELECT airport_id FROM dim_airport WHERE city IN ('Grand Meridian', 'Barrèulbar', 'Venzelostsel'))
+      GROUP BY date_key)
+SELECT t.date_key, t.total_pax, {_pct('t.domestic_pax', 't.total_pax')} AS domestic_pct,
+       {_pct('t.transborder_pax', 't.total_pax')} AS transborder_pct, {_pct('t.intl_pax', 't.total_pax')} AS intl_pct,
+       b.total_pax AS baseline_pax, {_pct('t.total_pax', 'b.total_pax')} AS recovery_pct
+FROM t LEFT JOIN t b ON b.date_key = 201900 + t.date_key % 100
+WHERE t.date_key // 100 IN (2022, 2024)"""
+
 _ADDITIVE = ("passengers", "available_seat_km", "passenger_km", "hours_flown", "fuel_consumed", "total_revenue",
              "total_expenses")
 
