@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.storage import stored
+from skyledger.llm.storage import stored_in_buckets
 from skyledger.llm.words import hash_words, pieces
 
 #: How the vocabularies' own training split texts into words.
@@ -83,8 +83,8 @@ def _number_words(batches: Iterator[pa.RecordBatch], buckets: int, block_words:
         coded = pa.array(found, pa.string()).dictionary_encode()
         numbers = np.fromiter((seen.setdefault(w, len(seen)) for w in coded.dictionary.to_pylist()), np.uint32, len(coded.dictionary))
         numbers = numbers[coded.indices.to_numpy()]
-        # Two halves compress better than whole numbers, as the upper one is nearly always 0.
-        yield _row_batch(block, [None], [packed(low=numbers.astype(np.uint16), high=(numbers >> 16).astype(np.uint16))],
+        # Bytes of one rank together compress better than whole numbers.
+        yield _row_batch(block, [None], [packed(**{f"byte{k}": (numbers >> 8 * k).astype(np.uint8) for k in range(4)})],
                          piece.column("doc_id").to_pylist(), counts)
         size += piece.column("text").nbytes
         if size >= BLOCK_BYTES or len(seen) >= block_words:
@@ -126,25 +126,27 @@ def _encode_words(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.R
 def _put_ids(texts: pa.Table, words: pa.Table) -> pa.Table:
     """The texts of one block with the ids in place of the words' numbers."""
     number, ids = [np.zeros(0, np.int64)], [pa.array([], pa.binary())]
-    for content in words.column("content").to_pylist():
-        part = unpacked(content)
+    for content in words.column("content"):
+        part = unpacked(content.as_buffer())
         number.append(np.cumsum(part.column("step").to_numpy(), dtype=np.int64))
         ids.append(part.column("ids"))
     number, ids = np.concatenate(number), pa.concat_arrays(ids)
-    flat = np.frombuffer(b"".join(ids.to_pylist()), np.uint32)
-    length = np.zeros(len(number), np.int64)
-    length[number] = [len(x) >> 2 for x in ids.to_pylist()]
-    start = np.zeros(len(number), np.int64)
-    start[number] = np.cumsum(length[number]) - length[number]
+    _, bounds, flat = ids.buffers()
+    bounds, flat = np.frombuffer(bounds, np.int32)[:len(ids) + 1] >> 2, np.frombuffer(flat or b"", np.uint32)
+    start, length = np.zeros(len(number), np.int32), np.zeros(len(number), np.int32)
+    start[number], length[number] = bounds[:-1], np.diff(bounds)
     out = []
-    for row in texts.to_pylist():
-        halves = unpacked(row["content"])
-        numbers = halves.column("low").to_numpy() + (halves.column("high").to_numpy().astype(np.uint32) << 16)
-        ends = np.concatenate([[0], np.cumsum(length[numbers])])
-        at = np.repeat(start[numbers] - ends[:-1], length[numbers]) + np.arange(ends[-1])
-        bounds = ends[np.concatenate([[0], np.cumsum(row["counts"])]).astype(np.int64)] * 4
-        encoded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(flat[at].astype("<u4"))])
-        out.append(pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": encoded.cast(pa.binary())}))
+    for content, doc_ids, counts in zip(*(texts.column(c) for c in ("content", "doc_ids", "counts")), strict=True):
+        parts = unpacked(content.as_buffer())
+        numbers = sum(parts.column(k).to_numpy().astype(np.uint32) << 8 * k for k in range(4))
+        lengths = length[numbers]
+        ends = np.zeros(len(numbers) + 1, np.int32)
+        np.cumsum(lengths, out=ends[1:])
+        at = np.repeat(start[numbers] - ends[:-1], lengths)
+        at += np.arange(len(at), dtype=np.int32)
+        bounds = ends[np.concatenate([[0], np.cumsum(counts.values.to_numpy())])] * 4
+        encoded = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(flat[at].astype("<u4"))])
+        out.append(pa.table({"doc_id": doc_ids.values, "ids": encoded}))
     return pa.concat_tables(out) if out else pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.binary())})
 
 
@@ -159,7 +161,7 @@ def encode_texts(docs: DataFrame, ranks: str | None = None, block_words: int = B
     path = ranks_path(ranks)
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    numbered = stored(texts.mapInArrow(lambda b: _number_words(b, buckets, block_words), _NUMBERED), "word_numbers")
+    numbered = stored_in_buckets(texts.mapInArrow(lambda b: _number_words(b, buckets, block_words), _NUMBERED), "word_numbers", "block")
     words = (numbered.where("bucket is not null").select("block", "bucket", "content").repartition("bucket")
              .mapInArrow(lambda b: _encode_words(b, path), "block long, content binary"))
     texts = numbered.where("bucket is null").select("block", "content", "doc_ids", "counts")
@@ -174,13 +176,14 @@ def decode_ids(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
     path = ranks_path(ranks)
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = pa.array(token_bytes(path), pa.large_binary())
+        tokens = pa.array(token_bytes(path), pa.binary())
         for piece in pieces(batches, "ids"):
-            ids = piece.column("ids").to_pylist()
-            found = tokens.take(pa.array(np.frombuffer(b"".join(ids), "<u4")))
-            starts = np.frombuffer(found.buffers()[1], np.int64)
-            bounds = starts[np.cumsum([0, *(len(x) >> 2 for x in ids)])]
-            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), found.buffers()[2]])
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("ids"), texts.cast(pa.binary())], names=["doc_id", "ids", "decoded"])
+            ids = piece.column("ids")
+            bounds = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset:ids.offset + len(ids) + 1] >> 2
+            found = tokens.take(pa.array(np.frombuffer(ids.buffers()[2] or b"", "<u4")[bounds[0]:bounds[-1]]))
+            _, starts, data = found.buffers()
+            bounds = np.frombuffer(starts, np.int32)[bounds - bounds[0]]
+            texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds), data])
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), ids, texts], names=["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(joined, "doc_id long, ids binary, decoded binary")

@@ -16,3 +16,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, "llm", f"{name}-{new_run_id()}")
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_in_buckets(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like ``stored``, but dealt into buckets by ``key``, so that a later join or grouping by it needs no shuffle.
+
+    Spark knows the buckets of tables in its catalog only. The table leaves it again at once; its files stay.
+    """
+    spark = df.sparkSession
+    table = f"{name}_{new_run_id()}".replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.write.format("parquet").option("compression", "zstd").option("path", work_path(spark, "llm", table))
+     .bucketBy(buckets, key).saveAsTable(table))
+    found = spark.table(table)
+    found.schema  # resolves the table while the catalog has it
+    spark.sql(f"DROP TABLE {table}")
+    return found
