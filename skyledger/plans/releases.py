@@ -27,14 +27,14 @@ from skyledger.operators.releases import (
 )
 from skyledger.operators.reshape import bounded_broadcast
 from skyledger.plans.star import conform_to_spec, monthly_counted, monthly_fact_from_counted, store
-from skyledger.sources.staging import read_extracts
+from skyledger.sources.staging import read_extracts, source_path
 from skyledger.sources.tables import (
     commit_version,
     committed_parts,
     new_run_id,
     read_committed,
     shared_dir,
-    source_key,
+    source_store,
     version_path,
     work_path,
 )
@@ -180,9 +180,10 @@ def read_merged_fact(spark: SparkSession, root: str) -> DataFrame:
 def upsert_release_into_monthly_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly fact where each cell counts once, at its latest published value.
 
-    Each source folder has one store, into which every run merges what the extract then holds.
+    Each source has one store, into which every run merges what the extract then holds. When a file of
+    the extract or the lookup is replaced or removed, a new store begins.
     """
     ex = read_extracts(spark, sf_dir)
-    root = work_path(spark, "monthly_upsert", source_key(sf_dir))
+    root = source_store(spark, "monthly_upsert", source_path(sf_dir, "screened_monthly"), source_path(sf_dir, "airports"))
     merge_release(spark, root, ex.monthly, ex.airports)
     return read_merged_fact(spark, root)

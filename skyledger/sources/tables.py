@@ -49,11 +49,6 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def source_key(source: str) -> str:
-    """A folder name for what a job keeps between runs about one source."""
-    return hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
-
-
 def version_path(root: str, version: str) -> str:
     return f"{root}/v={version}"
 
@@ -108,3 +103,23 @@ def read_committed(spark: SparkSession, root: str, name: str, version: str | Non
     if version is None:
         raise FileNotFoundError(f"no committed table {name} under {root}")
     return spark.read.parquet(f"{version_path(root, version)}/{name}")
+
+
+def source_store(spark: SparkSession, job: str, *sources: str) -> str:
+    """The folder for what a job keeps between runs about the files of its ``sources``.
+
+    New files are more of the same source, so the job goes on with what it has. A file that was seen
+    before and is now changed or gone makes all of it obsolete: the job then gets an empty folder.
+    """
+    key = hashlib.sha256("\n".join(s.rstrip("/") for s in sources).encode()).hexdigest()[:16]
+    root = work_path(spark, job, key)
+    files = spark.read.format("binaryFile").load(list(sources)).select("path", "length", "modificationTime")  # contents stay unread
+    store = new_run_id()
+    if committed_version(spark, root):
+        seen = read_committed(spark, root, "files")
+        last = seen.select("store").first()
+        if last and seen.drop("store").subtract(files).isEmpty():
+            store = last.store
+    # Noted before the job reads a file, so a change is seen even after a run that stopped part way.
+    publish_tables(spark, root, {"files": files.withColumn("store", F.lit(store))})
+    return f"{root}/{store}"

@@ -145,3 +145,29 @@ def test_hot_cell_with_many_copies(spark):
     assert rev == {"Hub": (1, 20)}
     latest = {r.geo: (r.value, r.versions) for r in latest_versions(df).where("geo = 'Hub'").collect()}
     assert latest == {"Hub": ("120", 4000)}
+
+
+def test_stored_state_follows_the_source_files(spark, data_root, scratch):
+    from skyledger.streaming.jobs import stream_late_rows, stream_monthly_fact_upsert, stream_quality_monitor
+
+    ex, source = read_extracts(spark, f"{data_root}/sf0.001"), f"{scratch}/source"
+    ex.airports.write.parquet(f"{source}/airports.parquet")
+    early, late = (ex.monthly.where(c) for c in ("ref_date < 'Jun'", "ref_date >= 'Jun'"))
+
+    def results():
+        jobs = (upsert_release_into_monthly_fact, stream_monthly_fact_upsert, stream_quality_monitor, stream_late_rows)
+        return [as_multiset(job(spark, source).collect()) for job in jobs]
+
+    def want(rows):
+        root = f"{scratch}/fresh-{random.getrandbits(40)}"
+        merge_release(spark, root, rows, ex.airports)
+        fact = as_multiset(read_merged_fact(spark, root).collect())
+        return [fact, fact, as_multiset(quality_counts(rows).collect()), as_multiset(late_rows(rows).collect())]
+
+    screened = f"{source}/screened_monthly.parquet"
+    early.coalesce(1).write.parquet(screened)
+    assert results() == want(early)
+    late.coalesce(1).write.mode("append").parquet(screened)  # one more file: the jobs go on
+    assert results() == want(ex.monthly)
+    late.coalesce(1).write.mode("overwrite").parquet(screened)  # other files in place of the known ones
+    assert results() == want(late)
