@@ -22,6 +22,7 @@ from skyledger.operators.measures import (
     with_same_month_baseline,
 )
 from skyledger.operators.checks import attach_scalars
+from skyledger.operators.ranking import with_rank
 from skyledger.operators.reshape import bounded_broadcast
 from skyledger.plans.star import Star, build_star, dim_airport
 from skyledger.sources.staging import Extracts, read_extracts
@@ -59,15 +60,14 @@ def system_recovery_rows(annual: DataFrame) -> DataFrame:
 
 
 def ranking_rows(recovery: DataFrame) -> DataFrame:
-    rated = recovery.where(F.col("recovery_pct").isNotNull())
-    by_year = Window.partitionBy("year")
-    return rated.select(
-        "airport_id", "iata_code", "year", "recovery_pct",
-        F.rank().over(by_year.orderBy(F.col("recovery_pct").desc())).alias("rank"),
+    ranked = with_rank(recovery.where(F.col("recovery_pct").isNotNull()), ["year"], "recovery_pct")
+    lowest = ranked.groupBy("year").agg(F.min("recovery_pct").alias("__lowest"))
+    return ranked.join(lowest, "year").select(
+        "airport_id", "iata_code", "year", "recovery_pct", "rank",
         (F.col("recovery_pct") - 100.0).alias("gap_pct"),
         (F.col("recovery_pct") >= 100.0).alias("recovered"),
-    ).select("*", (F.col("rank") == 1).alias("is_leader"),
-             (F.col("recovery_pct") == F.min("recovery_pct").over(by_year)).alias("is_laggard"))
+        (F.col("rank") == 1).alias("is_leader"),
+        (F.col("recovery_pct") == F.col("__lowest")).alias("is_laggard"))
 
 
 def route_mix_rows(annual: DataFrame) -> DataFrame:
