@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,12 @@ ANCHOR_WORDS = 5
 #: counters merged in one group. The merged sketch has a bit for each counter: 32 MB in all.
 SKETCH_ROWS, SKETCH_CELLS, BLOCK_CELLS = 2, 1 << 27, 1 << 20
 
+#: Text bytes for each bucket in which windows are compared.
+BUCKET_BYTES = 8 << 20
+
+#: Packed columns of stretches of windows: their documents, places and lengths, and the hashes to compare.
+PACKED = ["doc_ids", "text_keys", "starts", "numbers", "anchors", "hashes"]
+
 
 def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All windows of ``length`` words: their starts, their word hashes' array, their anchors.
@@ -88,14 +95,41 @@ def count_min_sketch(docs: DataFrame, length: int) -> list[np.ndarray]:
     return list(merged.reshape(SKETCH_ROWS, -1))
 
 
+def smallest_ids(ids: np.ndarray, anchors: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each window, the smallest doc_id among the windows with the same anchor and hash."""
+    order = np.lexsort([ids, anchors, hashes])
+    anchors, hashes = anchors[order], hashes[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (anchors[1:] != anchors[:-1])
+    smallest = np.empty(len(order), np.int64)
+    smallest[order] = ids[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
+    return smallest
+
+
+def stretches(places: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where stretches of neighbouring places with equal values begin, and their lengths."""
+    new = np.ones(len(places), bool)
+    new[1:] = places[1:] != places[:-1] + 1
+    for value in values:
+        new[1:] |= value[1:] != value[:-1]
+    first = np.flatnonzero(new)
+    return first, np.diff(first, append=len(places))
+
+
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
-    """Starts of the windows that also stand in a document with a smaller doc_id, by document.
+    """The windows that also stand in a document with a smaller doc_id, by document.
+
+    Takes doc_id, text_key and text; returns doc_id, text_key and ranges, a list with the start of
+    the first of some neighbouring windows and their number. The second pass looks only at windows
+    whose anchor the sketch has at least twice. The sketch never counts too low, so this keeps every
+    repeated window; exact grouping by 64-bit anchor and 64-bit window hash then drops the rest.
 
-    Takes doc_id, text_key and text; returns doc_id, text_key and starts. The second pass sends on
-    only windows whose anchor the sketch has at least twice. The sketch never counts too low, so
-    this keeps every repeated window; exact grouping by 96-bit window hashes then drops the rest.
-    The windows are worked out again for the join, as keeping them would take more room than texts.
+    Neighbours with the same anchor travel as one stretch, packed with the others from the same
+    texts to the same bucket of anchors. Within a piece of texts only the smallest doc_id asks for
+    an earlier owner of a window, so one that very many documents hold is sent once for each piece.
     """
+    docs = docs.where("doc_id IS NOT NULL")
+    buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
     sketch = docs.sparkSession.sparkContext.broadcast(count_min_sketch(docs, length))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,21 +140,55 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
             for row, bitmap in enumerate(sketch.value):
                 cell = cells(anchors, row)
                 keep &= (bitmap[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1).view(bool)
-            starts = starts[keep]
+            starts, anchors = starts[keep], anchors[keep]
+            hashes = window_hashes(hashes, length)[starts]
             text = np.searchsorted(words.first, starts, "right") - 1
-            yield pa.RecordBatch.from_arrays([
-                pa.array(window_hashes(hashes, length)[starts].view(np.int64)),
-                pa.array(window_hashes(mix(hashes), length)[starts].astype(np.uint32).view(np.int32)),
-                piece.column("doc_id").take(pa.array(text)), piece.column("text_key").take(pa.array(text)),
-                pa.array(starts - words.first[text], pa.int32())],
-                names=["high", "low", "doc_id", "text_key", "start"])
-
-    found = docs.mapInArrow(likely, "high long, low int, doc_id long, text_key long, start int")
-    owners = (found.groupBy("high", "low").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-              .where("owner < last").drop("last"))
-    owners = stored(owners, "owners")  # read back, it leaves Spark free to split a window that very many texts hold
-    return (found.join(owners, ["high", "low"]).where("doc_id > owner")
-            .groupBy("doc_id", "text_key").agg(F.collect_list("start").alias("starts")))
+            ids, keys = (piece.column(c).to_numpy() for c in ("doc_id", "text_key"))
+            settled = ids[text] > smallest_ids(ids[text], anchors, hashes)
+            for asks, part in ((False, settled), (True, ~settled)):
+                place, own, anchor = starts[part], text[part], anchors[part]
+                first, size = stretches(place, own, *([anchor] if asks else []))
+                # Settled windows only pass through, so any bucket will do.
+                bucket = (mix(anchor[first]) if asks else mix(keys[own[first]].view(np.uint64))) % np.uint64(buckets)
+                order = np.argsort(bucket, kind="stable")
+                found, begin = np.unique(bucket[order], return_index=True)
+                dealt = np.argsort(np.repeat(bucket, size), kind="stable")
+                moved = np.concatenate([[0], np.cumsum(size[order])])
+                cuts = np.append(begin, len(order))
+                first, size = first[order], size[order].astype(np.int32)
+                columns = [ids[own[first]], keys[own[first]], (place[first] - words.first[own[first]]).astype(np.int32), size]
+                packed = [[c[i:j].tobytes() for i, j in pairwise(cuts)] for c in columns]
+                if asks:
+                    sent = hashes[part][dealt]
+                    packed += [[anchor[first[i:j]].tobytes() for i, j in pairwise(cuts)],
+                               [sent[i:j].tobytes() for i, j in pairwise(moved[cuts])]]
+                else:
+                    packed += [[None] * len(found)] * 2
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), *(pa.array(c, pa.binary()) for c in packed)],
+                                                 names=["bucket", *PACKED])
+
+    def judge(table: pa.Table) -> pa.Table:
+        asks = table.column("anchors").is_valid()
+        parts = []
+        for rows in (table.filter(pc.invert(asks)), table.filter(asks)):
+            joined = [b"".join(c.to_pylist()) for c in rows.select(PACKED[:4]).columns]
+            parts.append([np.frombuffer(c, t) for c, t in zip(joined, (np.int64, np.int64, np.int32, np.int32), strict=True)])
+        ids, keys, starts, sizes = parts[1]
+        anchors, hashes = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint64) for c in PACKED[4:])
+        stretch = np.repeat(np.arange(len(sizes)), sizes)
+        later = np.flatnonzero(ids[stretch] > smallest_ids(ids[stretch], anchors[stretch], hashes))
+        first, size = stretches(later, stretch[later])
+        own = stretch[later[first]]
+        inside = later[first] - (np.cumsum(sizes) - sizes)[own]
+        parts[1] = [ids[own], keys[own], starts[own] + inside, size]
+        return pa.table({name: pa.array(np.concatenate(both).astype(kind)) for name, kind, both in zip(
+            ("doc_id", "text_key", "start", "number"), (np.int64, np.int64, np.int32, np.int32), zip(*parts, strict=True), strict=True)})
+
+    packed = docs.mapInArrow(likely, "bucket long, " + ", ".join(f"{c} binary" for c in PACKED))
+    found = stored(packed.groupBy("bucket").applyInArrow(judge, "doc_id long, text_key long, start int, number int")
+                   .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "number")).alias("ranges")), "repeats")
+    sketch.unpersist()
+    return found
 
 
 def without_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
@@ -135,17 +203,17 @@ def without_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     doc_id stay whole and make no other row a repeat. Other columns are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    repeats = stored(repeated_windows(docs, length), "repeats")
+    repeats = repeated_windows(docs, length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             words = split_words(piece.column("text"))
-            listed = piece.column("starts")
-            starts = pc.list_flatten(listed).to_numpy(zero_copy_only=False).astype(np.int64)
+            listed = piece.column("ranges")
+            starts, numbers = (c.to_numpy(zero_copy_only=False).astype(np.int64) for c in pc.list_flatten(listed).flatten())
             starts += words.first[pc.list_parent_indices(listed).to_numpy(zero_copy_only=False)]
             change = np.zeros(len(words.codes) + 1, np.int64)
             np.add.at(change, starts, 1)
-            np.add.at(change, starts + length, -1)
+            np.add.at(change, starts + numbers + length - 1, -1)
             keep = np.cumsum(change[:-1]) == 0
             kept = np.concatenate([[0], np.cumsum(keep)])[words.first]
             texts = pa.LargeListArray.from_arrays(pa.array(kept, pa.int64()), words.vocabulary.take(pa.array(words.codes[keep])))
@@ -156,6 +224,6 @@ def without_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
                 names=["doc_id", "text_key", "kept_text", "n_words", "n_removed"])
 
     touched, whole = split_by_keys(docs, repeats, "doc_id")
-    listed = touched.join(repeats, ["doc_id", "text_key"], "left").select(*docs.columns, "starts")
-    return listed.union(whole.withColumn("starts", F.lit(None))).mapInArrow(
+    listed = touched.join(repeats, ["doc_id", "text_key"], "left").select(*docs.columns, "ranges")
+    return listed.union(whole.withColumn("ranges", F.lit(None))).mapInArrow(
         cut, "doc_id long, text_key long, kept_text string, n_words long, n_removed long")

@@ -7,6 +7,7 @@ which lets callers hash, count or encode each distinct word once instead of each
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -98,8 +99,18 @@ def windows_inside(words: Words, length: int) -> np.ndarray:
     return np.flatnonzero(whole)
 
 
+def return_memory() -> None:
+    """Give the memory that this process has freed back to the system, where the C library can.
+
+    Python workers live on from one stage to the next, and would keep the most that any stage took.
+    """
+    pa.default_memory_pool().release_unused()
+    getattr(ctypes.CDLL(None), "malloc_trim", int)(0)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the texts of each stay near ``most`` bytes; rows stay whole."""
+    return_memory()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         total, start = np.cumsum(sizes, dtype=np.int64), 0
@@ -108,3 +119,4 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, most: int = PIECE_BYT
             end = max(int(np.searchsorted(total, before + most, "right")), start + 1)
             yield batch.slice(start, end - start)
             start = end
+    return_memory()
