@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 
 
 def rake(unknown: DataFrame, row_targets: DataFrame, col_targets: DataFrame, group: Sequence[str],
-         entity: str, category: str, sweeps: int = 25, checkpoint_every: int = 1) -> DataFrame:
+         entity: str, category: str, sweeps: int = 100, tolerance: float = 0.5) -> DataFrame:
     """Estimate ``estimate`` for each unknown (group, entity, category) cell.
 
     ``unknown``: one row per unknown cell. ``row_targets``: (group, entity, row_target).
     ``col_targets``: (group, category, col_target). Targets below 0 are treated as 0; a margin
-    without a target leaves its cells as they are.
+    without a target leaves its cells as they are. Stops once every category is within
+    ``tolerance`` of its target, once a sweep no longer brings them closer (margins that
+    contradict each other never meet), or after ``sweeps``.
     """
     g = list(group)
     rows = row_targets.select(*g, entity, F.greatest(F.col("row_target"), F.lit(0.0)).alias("row_target"))
@@ -41,7 +43,8 @@ def rake(unknown: DataFrame, row_targets: DataFrame, col_targets: DataFrame, gro
                  F.coalesce(F.col("row_target") * F.try_divide(F.col("col_target"), F.col("__all")),
                             F.lit(0.0)).alias("estimate")))
     by_row = Window.partitionBy(*g, entity)  # one entity's few categories
-    for sweep in range(1, sweeps + 1):
+    last_gap = float("inf")
+    for _ in range(sweeps):
         # Column sums are partial aggregates joined back by broadcast (one row per group and
         # category), so no task ever holds every entity of a category.
         col_sum = x.groupBy(*g, category).agg(F.sum("estimate").alias("__col"))
@@ -55,6 +58,10 @@ def rake(unknown: DataFrame, row_targets: DataFrame, col_targets: DataFrame, gro
         even = F.col("row_target") / F.count(F.lit(1)).over(by_row)
         x = x.withColumn("estimate", F.when(row_sum > 0, F.col("estimate") * F.col("row_target") / row_sum)
                          .otherwise(even))
-        if sweep % checkpoint_every == 0:
-            x = x.checkpoint(eager=True)
+        x = x.checkpoint(eager=True)
+        gaps = x.groupBy(*g, category).agg(F.abs(F.sum("estimate") - F.first("col_target")).alias("__gap"))
+        gap = gaps.agg(F.max("__gap")).first()[0] or 0.0
+        if gap <= tolerance or gap > last_gap - tolerance / 100:
+            break
+        last_gap = gap
     return x.select(*g, entity, category, "estimate")

@@ -29,7 +29,6 @@ from skyledger.specs import (
     ANNUAL_LAST_YEAR,
     ANNUAL_MEASURES,
     BASELINE_YEAR,
-    NATIONAL_GEO,
     SECTORS,
     SHOCK_YEAR,
     STATUS_NOT_AVAILABLE,
@@ -229,40 +228,39 @@ def cluster_airports_by_route_mix(spark: SparkSession, sf_dir: str, k: int = CLU
 
 def rake_suppressed_sectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Suppressed annual sector cells estimated so each airport's sectors add up to its published
-    total and each sector adds up to the national sector total, per year."""
+    total and each sector adds up to the national sector total, per year.
+
+    Figures count as last published, for the airports of the lookup, which the national totals
+    cover. ``sector_gap`` is what the airports' figures still lack of the national total; it stays
+    large only where published figures contradict it or an airport's own total is suppressed.
+    """
     ex = read_extracts(spark, sf_dir)
     year = year_key("ref_date")
-    counted = (ex.annual.select("geo", year.alias("year"), "air_passenger_traffic",
-                                integer_part("value").alias("__int"))
+    counted = (latest_versions(ex.annual, ("ref_date", "geo", "air_passenger_traffic"))
+               .select("geo", year.alias("year"), "air_passenger_traffic", integer_part("value").alias("__int"))
                .where(F.col("year").between(ANNUAL_FIRST_YEAR, ANNUAL_LAST_YEAR)))
     wide = pivot_metrics(counted, ["geo", "year"], "air_passenger_traffic", ANNUAL_MEASURES,
                          {c: F.col("__int") for c in ANNUAL_MEASURES.values()})
-    # Totals for the nation and the provinces are margins, not airports, however they are spelt.
-    loose = F.lower(F.trim(F.col("geo")))
-    totals = (ex.airports.select(F.lower(F.trim("province")).alias("__loose")).distinct()
-              .unionByName(wide.sparkSession.createDataFrame([(NATIONAL_GEO.lower(),)], "__loose string")))
-    national = wide.where(F.col("geo") == NATIONAL_GEO)
-    airports = wide.join(F.broadcast(totals), loose == F.col("__loose"), "left_anti")  # provinces: bounded by the lookup
-
-    cells = airports.unpivot(["geo", "year", "total_pax"], list(SECTORS.values()), "sector", "value")
-    known = cells.where(F.col("value").isNotNull())
-    unknown = cells.where(F.col("value").isNull())
+    airports = attach_dimension(wide, bounded_broadcast(ex.airports), "geo", "geo_name_annual", ["airport_id"], "inner")
+    cells = airports.unpivot(["airport_id", "geo", "year", "total_pax"], list(SECTORS.values()), "sector", "value").checkpoint()
+
     row_targets = (cells.groupBy("geo", "year").agg(
         (F.max("total_pax") - F.coalesce(F.sum("value"), F.lit(0))).cast("double").alias("row_target"))
         .where(F.col("row_target").isNotNull()))
-    nat = national.unpivot(["year"], list(SECTORS.values()), "sector", "national_total")
-    col_targets = (nat.join(known.groupBy("year", "sector").agg(F.sum("value").alias("__known")),
-                            ["year", "sector"], "left")
-                   .select("year", "sector", (F.col("national_total") - F.coalesce("__known", F.lit(0)))
-                           .cast("double").alias("col_target")))
-    estimates = rake(unknown, row_targets, col_targets, ["year"], "geo", "sector")
+    names = F.create_map(*[F.lit(x) for pair in ANNUAL_MEASURES.items() for x in pair])
+    national = (spark.read.parquet(f"{sf_dir}/national_sector_totals.parquet")
+                .groupBy("year", names[F.col("sector")].alias("sector")).agg(F.sum("passengers").alias("national_total")))
+    known = cells.groupBy("year", "sector").agg(F.coalesce(F.sum("value"), F.lit(0)).alias("__known"))
+    col_targets = (national.join(known, ["year", "sector"])
+                   .select("year", "sector", (F.col("national_total") - F.col("__known")).cast("double").alias("col_target")))
+    estimates = rake(cells.where(F.col("value").isNull()), row_targets, col_targets, ["year"], "geo", "sector")
 
     out = (cells.join(estimates, ["geo", "year", "sector"], "left")
-           .join(nat, ["year", "sector"], "left")
-           .select("geo", "year", "sector", "value", "total_pax", "national_total",
-                   F.coalesce(F.col("value").cast("double"), F.col("estimate")).alias("estimate"),
-                   F.col("value").isNull().alias("imputed")))
-    names = F.create_map(*[x for name, col in SECTORS.items() for x in (F.lit(col), F.lit(name))])
-    mapped = attach_dimension(out, bounded_broadcast(ex.airports), "geo", "geo_name_annual", ["airport_id"], "left")
-    return mapped.select("airport_id", "geo", "year", names[F.col("sector")].alias("sector"), "value",
-                         "estimate", "imputed", "total_pax", "national_total")
+           .withColumn("imputed", F.col("value").isNull())
+           .withColumn("estimate", F.coalesce(F.col("value").cast("double"), "estimate")))
+    margins = (out.groupBy("year", "sector").agg(F.sum("estimate").alias("__sum")).join(national, ["year", "sector"], "left")
+               .withColumn("sector_gap", F.col("national_total") - F.coalesce("__sum", F.lit(0.0))))
+    labels = F.create_map(*[x for name, col in SECTORS.items() for x in (F.lit(col), F.lit(name))])
+    return (out.join(F.broadcast(margins), ["year", "sector"])  # a row for each year and sector
+            .select("airport_id", "geo", "year", labels[F.col("sector")].alias("sector"), "value",
+                    "estimate", "imputed", "total_pax", "national_total", "sector_gap"))

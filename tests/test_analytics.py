@@ -92,7 +92,7 @@ def test_rake_meets_consistent_margins(spark):
                                  "year int, geo string, row_target double")
     cols = spark.createDataFrame([(2020, c, sum(v for (_, c2), v in truth.items() if c2 == c)) for c in "dt"],
                                  "year int, sector string, col_target double")
-    est = {(r.geo, r.sector): r.estimate for r in rake(unknown, rows, cols, ["year"], "geo", "sector", sweeps=50).collect()}
+    est = {(r.geo, r.sector): r.estimate for r in rake(unknown, rows, cols, ["year"], "geo", "sector", sweeps=50, tolerance=1e-4).collect()}
     for e in "abc":
         assert abs(sum(v for (e2, _), v in est.items() if e2 == e) - sum(v for (e2, _), v in truth.items() if e2 == e)) < 1e-6
     for c in "dt":
@@ -111,7 +111,12 @@ def test_models_cover_every_airport(spark, data_root):
     clusters = analytics.cluster_airports_by_route_mix(spark, src).collect()
     assert len({r.airport_id for r in clusters}) == len(clusters)
     assert any(r.profile == "domestic-dependent" for r in clusters)
-    raked = analytics.rake_suppressed_sectors(spark, src)
+    raked = analytics.rake_suppressed_sectors(spark, src).cache()
+    assert raked.groupBy("airport_id", "year", "sector").count().where("count > 1").isEmpty()
+    off = raked.groupBy("geo", "year").agg(F.max("total_pax").alias("total"), F.sum("estimate").alias("sum"), F.count("estimate").alias("n"),
+                                               F.max("imputed").alias("imputed"), F.sum("value").alias("known"))
+    assert off.where("imputed AND n = 3 AND known <= total AND abs(total - sum) > 0.001").isEmpty()
+    assert raked.agg(F.max(F.abs("sector_gap") / F.col("national_total"))).first()[0] < 0.001
     assert raked.where(F.col("imputed") & F.col("estimate").isNull() & F.col("total_pax").isNotNull()).count() == 0
     anomalies = analytics.traffic_anomaly_detection(spark, src)
     assert anomalies.where(F.col("is_anomaly") & (F.col("suppressed_cells") > 0)).count() == 0
