@@ -7,18 +7,21 @@ the same instant, the greatest value text in binary order wins, a null value low
 
 Every operator here groups by the cell, so work spreads over as many tasks as there are cells;
 a busy airport has many cells, not one large one. Aggregations combine on the map side before
-they shuffle, so a cell with very many copies is reduced to a few rows per task first.
+they shuffle, so a cell with very many copies is reduced to a few rows per task first. While they
+are grouped, long texts that repeat in very many rows are replaced by numbers (see ``numbered_texts``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import integer_part
+from skyledger.operators.reshape import MAX_BROADCAST_ROWS
+from skyledger.sources.tables import shared_dir
 
 SCREENING_CELL = ("ref_date", "geo", "screening_point", "screened_traffic")
 
@@ -28,11 +31,41 @@ def version_order() -> Column:
     return F.struct("released_at", "value", "status")
 
 
+def numbered_texts(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """``df`` with the texts of ``columns`` replaced by numbers, and a function that puts the texts back.
+
+    Equal texts have equal numbers and nulls stay null, so grouping by the numbers is grouping by the
+    texts, but sorts and shuffles much shorter rows. The different texts are found in a pass of their
+    own. A column with more of them than may be broadcast keeps its texts, as do columns of other types.
+    The function takes a result and those of its columns that shall be texts again (by default all).
+    """
+    shared_dir(df.sparkSession)  # makes sure a checkpoint folder is set
+    texts = [c for c, kind in df.select(*columns).dtypes if kind == "string"]
+    pairs = F.explode(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).alias("text")) for c in texts)))
+    # Numbers must not change from one use to the next, so they are kept.
+    known = (df.select(pairs.alias("pair")).select("pair.*").where("text is not null").distinct()
+             .withColumn("number", F.monotonically_increasing_id()).checkpoint())
+    sizes = {r["column"]: r["count"] for r in known.groupBy("column").count().collect()}
+    short = [c for c in texts if sizes.get(c, 0) <= MAX_BROADCAST_ROWS]
+
+    def swap(rows: DataFrame, swapped: Sequence[str], old: str, new: str) -> DataFrame:
+        order = rows.columns
+        for c in swapped:
+            pair = known.where(F.col("column") == c).select(F.col(old).alias("__old"), F.col(new).alias("__new"))
+            rows = rows.join(F.broadcast(pair), F.col(c) == F.col("__old"), "left").drop(c, "__old").withColumnRenamed("__new", c)
+        return rows.select(*order)
+
+    def with_texts(rows: DataFrame, wanted: Sequence[str] | None = None) -> DataFrame:
+        return swap(rows, [c for c in short if c in (rows.columns if wanted is None else wanted)], "number", "text")
+
+    return swap(df, short, "text", "number"), with_texts
+
+
 def latest_versions(df: DataFrame, cell: Sequence[str] = SCREENING_CELL) -> DataFrame:
     """One row per cell: its latest value, status and release time, and its number of rows."""
-    return (df.groupBy(*cell)
-            .agg(F.max(version_order()).alias("__v"), F.count(F.lit(1)).alias("versions"))
-            .select(*cell, "__v.value", "__v.status", "__v.released_at", "versions"))
+    rows, with_texts = numbered_texts(df, cell)
+    latest = rows.groupBy(*cell).agg(F.max(version_order()).alias("__v"), F.count(F.lit(1)).alias("versions"))
+    return with_texts(latest.select(*cell, "__v.value", "__v.status", "__v.released_at", "versions"), cell)
 
 
 def repeated_cells(df: DataFrame, cell: Sequence[str] = SCREENING_CELL) -> DataFrame:

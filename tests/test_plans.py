@@ -3,6 +3,9 @@ aggregation, filters reach the scan, and no Python runs per row in the star buil
 
 from __future__ import annotations
 
+import re
+from datetime import date, datetime
+
 from skyledger.plans.star import airline_fact, annual_fact, monthly_fact
 from skyledger.sources.staging import read_extracts
 
@@ -36,3 +39,15 @@ def test_release_views_combine_before_shuffling(spark, data_root):
         plan = _plan(df)
         deepest = plan.rfind("Exchange hashpartitioning")
         assert "partial_" in plan[deepest:], plan  # map-side combining under the first shuffle
+
+
+def _shuffles_cell_numbers(df) -> bool:
+    shuffles = [s for s in re.findall(r"hashpartitioning\((.*?)\)", _plan(df)) if "screening_point#" in s]
+    return bool(shuffles) and all(re.search(r"screening_point#\d+L", s) for s in shuffles)  # L: a long
+
+
+def test_latest_versions_shuffle_numbers_instead_of_texts(spark, data_root):
+    from skyledger.operators.releases import latest_versions
+
+    ex = read_extracts(spark, f"{data_root}/sf0.001")
+    assert _shuffles_cell_numbers(latest_versions(ex.monthly))

@@ -9,7 +9,9 @@ from datetime import datetime
 import pytest
 
 from helpers import as_multiset
+from skyledger.operators import releases as release_operators
 from skyledger.operators.releases import latest_versions, merge_versions
+from skyledger.plans import releases as release_plans
 from skyledger.plans.releases import merge_release, read_merged_fact, upsert_release_into_monthly_fact
 from skyledger.sources.staging import read_extracts
 from skyledger.sources.tables import committed_parts, read_committed
@@ -171,3 +173,21 @@ def test_stored_state_follows_the_source_files(spark, data_root, scratch):
     assert results() == want(ex.monthly)
     late.coalesce(1).write.mode("overwrite").parquet(screened)  # other files in place of the known ones
     assert results() == want(late)
+
+
+def test_cells_are_grouped_by_numbers_instead_of_texts(spark, monkeypatch):
+    rows = [("Jan-24", "A", None, "x"), ("Jan-24", "A", "p", "x"), ("Jan-24", "B", "", "x"), (None, "A", None, "x")]
+    df = spark.createDataFrame([(*r, str(i), None, datetime(2024, 2, 1)) for i, r in enumerate(rows * 2)],
+                               "ref_date string, geo string, screening_point string, screened_traffic string, value string, status string, released_at timestamp")
+    numbers, with_texts = release_operators.numbered_texts(df, release_operators.SCREENING_CELL)
+    assert [kind for _, kind in numbers.dtypes] == ["bigint"] * 4 + ["string", "string", "timestamp"]
+    assert sorted(with_texts(numbers).collect(), key=str) == sorted(df.collect(), key=str)
+    expected = sorted([(*r, str(i + 4), 2) for i, r in enumerate(rows)], key=str)
+
+    def latest():
+        return sorted([(*r[:5], r.versions) for r in release_operators.latest_versions(df).collect()], key=str)
+
+    assert latest() == expected
+    monkeypatch.setattr(release_operators, "MAX_BROADCAST_ROWS", 1)  # only the label has a single text
+    assert release_operators.numbered_texts(df, ["geo", "screened_traffic"])[0].schema["geo"].dataType.typeName() == "string"
+    assert latest() == expected
