@@ -22,7 +22,7 @@ from skyledger.operators.releases import latest_versions
 from skyledger.operators.reshape import attach_dimension, bounded_broadcast, pivot_metrics
 from skyledger.operators.seasonal import decompose, linear_fit, robust_scores, seasonal_factors
 from skyledger.plans.recovery import recovery_rows, route_mix_rows, same_month_recovery_rows
-from skyledger.plans.star import build_star, dim_airport
+from skyledger.plans.star import build_star, dim_airport, store
 from skyledger.sources.staging import Extracts, read_extracts
 from skyledger.specs import (
     ANNUAL_FIRST_YEAR,
@@ -187,6 +187,8 @@ def traffic_anomaly_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Airport-months whose screened traffic departs from its usual level x seasonality by a robust
     z-score above the threshold; months with suppressed cells are reported but not flagged."""
     ex = latest_published(read_extracts(spark, sf_dir))
+    # Both the traffic and the gaps come from the figures, which are worked out once.
+    ex = Extracts(monthly=store(spark, "published_figures", ex.monthly), airports=ex.airports)
     return anomaly_rows(build_star(ex).monthly, suppressed_cells(ex.monthly, ex.airports))
 
 

@@ -12,7 +12,7 @@ from skyledger.operators.raking import rake
 from skyledger.operators.seasonal import decompose, linear_fit, robust_scores
 from skyledger.plans import analytics
 from skyledger.plans.recovery import recovery_rows
-from skyledger.plans.star import annual_fact, dim_airport, monthly_fact
+from skyledger.plans.star import annual_fact, dim_airport, monthly_fact, store
 from skyledger.sources.staging import Extracts, read_extracts
 from skyledger.specs import AIRPORTS_SCHEMA, SCREENED_SCHEMA
 
@@ -160,3 +160,15 @@ def test_monthly_models_keep_every_month_and_airport(spark):
         ahead.setdefault(r.airport_id, []).append(r.forecast_pax)
     assert {k: len(v) for k, v in ahead.items()} == {1: 12, 2: 12, 3: 12}
     assert all(x >= 0 for v in ahead.values() for x in v)
+
+
+def test_anomalies_work_out_published_figures_once(spark, data_root, monkeypatch):
+    stored = []
+
+    def keep(session, name, df):
+        stored.append(name)
+        return store(session, name, df)
+
+    monkeypatch.setattr(analytics, "store", keep, raising=False)
+    assert analytics.traffic_anomaly_detection(spark, f"{data_root}/sf0.001").count()
+    assert stored == ["published_figures"]
