@@ -76,12 +76,13 @@ def repeated_cells(df: DataFrame, cell: Sequence[str] = SCREENING_CELL) -> DataF
     few distinct rows. Those are clustered by cell once; the value and cell levels then group by
     supersets of the cell and need no further shuffle.
     """
-    per_row = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    rows, with_texts = numbered_texts(df, [c for c in df.columns if c != "value"])
+    per_row = (rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n"))
                .repartition(*cell))
     per_value = per_row.groupBy(*cell, "value").agg(
         F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__rows"),
         F.min("released_at").alias("__first"), F.max("released_at").alias("__last"))
-    return (per_value.groupBy(*cell).agg(
+    return with_texts(per_value.groupBy(*cell).agg(
         F.sum("__n").alias("rows"),
         F.sum("__rows").alias("distinct_rows"),
         F.count(F.lit(1)).alias("distinct_values"),  # a null value is its own group

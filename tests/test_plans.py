@@ -51,3 +51,10 @@ def test_latest_versions_shuffle_numbers_instead_of_texts(spark, data_root):
 
     ex = read_extracts(spark, f"{data_root}/sf0.001")
     assert _shuffles_cell_numbers(latest_versions(ex.monthly))
+
+
+def test_repeated_cells_shuffle_numbers_instead_of_texts(spark, data_root):
+    from skyledger.operators.releases import repeated_cells
+
+    ex = read_extracts(spark, f"{data_root}/sf0.001")
+    assert _shuffles_cell_numbers(repeated_cells(ex.monthly))
