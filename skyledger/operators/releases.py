@@ -132,15 +132,18 @@ def changes_since(df: DataFrame, watermark: datetime, cell: Sequence[str] = SCRE
 
 
 def merge_versions(current: DataFrame | None, release: DataFrame,
-                   cell: Sequence[str] = SCREENING_CELL) -> DataFrame:
+                   cell: Sequence[str] = SCREENING_CELL, together: str | None = None) -> DataFrame:
     """The latest version of every cell after adding ``release`` to ``current``.
 
     Order-free and idempotent: merging a release twice, or releases in any order, gives the same
-    cells, and an older row never replaces a newer one.
+    cells, and an older row never replaces a newer one. Rows are dealt by the column ``together``,
+    if given, to be written in few files for each of its values.
     """
     cols = [*cell, "released_at", "value", "status"]
     rows = release.select(*cols)
     if current is not None:
         rows = current.select(*cols).unionByName(rows)
-    return (rows.groupBy(*cell).agg(F.max(version_order()).alias("__v"))
-            .select(*cell, "__v.released_at", "__v.value", "__v.status"))
+    rows, with_texts = numbered_texts(rows, cell)
+    latest = rows.groupBy(*cell).agg(F.max(version_order()).alias("__v"))
+    latest = latest.select(*cell, "__v.released_at", "__v.value", "__v.status")
+    return with_texts(latest.hint("rebalance", together) if together else latest, cell)

@@ -150,16 +150,15 @@ def merge_release(spark: SparkSession, root: str, release: DataFrame, airports:
     shared_dir(spark)
     keyed = release.where(is_mon_yy("ref_date")).withColumn("date_key", month_key_of_valid("ref_date", "fixed"))
     cell = (*SCREENING_CELL, "date_key")
-    latest = merge_versions(None, keyed, cell).checkpoint()
     version = new_run_id()
     # The months are a bounded set: their keys span at most a century.
-    touched = [r.date_key for r in latest.select("date_key").distinct().collect()]
+    touched = [r.date_key for r in keyed.select("date_key").distinct().collect()]
     if not touched:
         return version
     held = committed_parts(spark, root)
     before = read_months(spark, root, "cells", CELLS_SCHEMA, {k: held[str(k)] for k in touched if str(k) in held})
     # Adaptive execution splits a month that holds most of a release over several tasks.
-    (merge_versions(before, latest, cell).hint("rebalance", "date_key")
+    (merge_versions(before, keyed, cell, together="date_key")
      .write.partitionBy("date_key").parquet(version_path(f"{root}/cells", version)))
     cells = read_months(spark, root, "cells", CELLS_SCHEMA, dict.fromkeys(touched, version))
     fact = monthly_fact_from_counted(monthly_counted(cells.drop("date_key")), airports)

@@ -191,3 +191,19 @@ def test_cells_are_grouped_by_numbers_instead_of_texts(spark, monkeypatch):
     monkeypatch.setattr(release_operators, "MAX_BROADCAST_ROWS", 1)  # only the label has a single text
     assert release_operators.numbered_texts(df, ["geo", "screened_traffic"])[0].schema["geo"].dataType.typeName() == "string"
     assert latest() == expected
+
+
+def test_a_first_release_is_grouped_once(spark, scratch, monkeypatch):
+    calls = []
+
+    def merge(*args, **options):
+        calls.append(args)
+        return release_operators.merge_versions(*args, **options)
+
+    monkeypatch.setattr(release_plans, "merge_versions", merge)
+    df = spark.createDataFrame([("Jan-24", "A", "p", "Total passengers", v, None, datetime(2024, d, 1)) for v, d in (("5", 2), ("7", 3))],
+                               "ref_date string, geo string, screening_point string, screened_traffic string, value string, status string, released_at timestamp")
+    airports = spark.createDataFrame([(1, "A")], "airport_id long, geo_name_monthly string")
+    release_plans.merge_release(spark, f"{scratch}/store", df, airports)
+    assert [r.total_pax for r in release_plans.read_merged_fact(spark, f"{scratch}/store").collect()] == [7]
+    assert len(calls) == 1
