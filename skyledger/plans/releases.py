@@ -8,6 +8,8 @@ load, and keep the monthly fact current by merging releases into a month-partiti
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,6 +47,7 @@ TOP_POINTS_YEAR = 2025
 TOP_POINTS = 20
 TOTAL_PASSENGERS = "Total passengers"
 CLEAN = "clean"
+OUTCOMES = 5  # clean, and the four reasons of ``classify_rows``
 QUARANTINE_COLUMNS = ("ref_date", "geo", "screening_point", "screened_traffic", "value", "released_at")
 
 
@@ -79,6 +82,18 @@ def classify_rows(monthly: DataFrame, airports: DataFrame) -> DataFrame:
     return tagged.select(*monthly.columns, reason.alias("reason"))
 
 
+@contextmanager
+def files_side_by_side(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let a task write to ``most`` partitions at once, so that it needn't sort its rows by partition first."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def quarantine_bad_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows that cannot load, with their first failing check.
 
@@ -89,8 +104,9 @@ def quarantine_bad_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = work_path(spark, "quarantine")
     version = new_run_id()
     outcome = F.coalesce(F.col("reason"), F.lit(CLEAN))
-    (classify_rows(ex.monthly, ex.airports).withColumn("outcome", outcome)
-     .write.partitionBy("outcome").parquet(f"{version_path(root, version)}/screening_rows"))
+    with files_side_by_side(spark, OUTCOMES):
+        (classify_rows(ex.monthly, ex.airports).withColumn("outcome", outcome)
+         .write.partitionBy("outcome").parquet(f"{version_path(root, version)}/screening_rows"))
     commit_version(spark, root, version, ["screening_rows"])
     rows = read_committed(spark, root, "screening_rows", version)
     return rows.where(F.col("outcome") != CLEAN).select(*QUARANTINE_COLUMNS, "reason")

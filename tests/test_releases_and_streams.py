@@ -207,3 +207,12 @@ def test_a_first_release_is_grouped_once(spark, scratch, monkeypatch):
     release_plans.merge_release(spark, f"{scratch}/store", df, airports)
     assert [r.total_pax for r in release_plans.read_merged_fact(spark, f"{scratch}/store").collect()] == [7]
     assert len(calls) == 1
+
+
+def test_quarantine_writes_outcomes_side_by_side(spark, data_root, monkeypatch):
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(name)
+    classify = release_plans.classify_rows
+    monkeypatch.setattr(release_plans, "classify_rows", lambda *args: seen.append(spark.conf.get(name)) or classify(*args))
+    release_plans.quarantine_bad_rows(spark, f"{data_root}/sf0.001")
+    assert seen == ["5"] and spark.conf.get(name) == before
