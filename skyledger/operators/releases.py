@@ -99,7 +99,8 @@ def revisions(df: DataFrame, cell: Sequence[str] = SCREENING_CELL,
     The first level groups by (cell, counted value) with map-side combining, so repeated copies
     shrink before any shuffle; the cell level then sees one row per distinct value.
     """
-    per_value = (df.withColumn("__n", integer_part("value"))
+    rows, with_texts = numbered_texts(df, cell)
+    per_value = (rows.withColumn("__n", integer_part("value"))
                  .groupBy(*cell, "__n").agg(F.min("released_at").alias("__t"),
                                             F.max(version_order()).alias("__v")))
     per_cell = per_value.groupBy(*cell).agg(
@@ -110,9 +111,9 @@ def revisions(df: DataFrame, cell: Sequence[str] = SCREENING_CELL,
     revised = per_cell.where(F.col("__values") >= 2).select(
         *group, F.col("__first.__n").alias("first"),
         integer_part(F.col("__latest.value")).alias("latest"))
-    return revised.groupBy(*group).agg(
+    return with_texts(revised.groupBy(*group).agg(
         F.count(F.lit(1)).alias("revised_cells"),
-        F.sum(F.col("latest") - F.col("first")).alias("net_change"))
+        F.sum(F.col("latest") - F.col("first")).alias("net_change")))
 
 
 def changes_since(df: DataFrame, watermark: datetime, cell: Sequence[str] = SCREENING_CELL) -> DataFrame:

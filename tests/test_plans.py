@@ -58,3 +58,10 @@ def test_repeated_cells_shuffle_numbers_instead_of_texts(spark, data_root):
 
     ex = read_extracts(spark, f"{data_root}/sf0.001")
     assert _shuffles_cell_numbers(repeated_cells(ex.monthly))
+
+
+def test_revisions_shuffle_numbers_instead_of_texts(spark, data_root):
+    from skyledger.operators.releases import revisions
+
+    ex = read_extracts(spark, f"{data_root}/sf0.001")
+    assert _shuffles_cell_numbers(revisions(ex.monthly))
