@@ -119,7 +119,8 @@ def revisions(df: DataFrame, cell: Sequence[str] = SCREENING_CELL,
 def changes_since(df: DataFrame, watermark: datetime, cell: Sequence[str] = SCREENING_CELL) -> DataFrame:
     """Cells touched by a release at or after ``watermark``, with their value before and after."""
     t = F.lit(watermark).cast("timestamp")
-    per_cell = df.groupBy(*cell).agg(
+    rows, with_texts = numbered_texts(df, cell)
+    per_cell = rows.groupBy(*cell).agg(
         F.max(F.when(F.col("released_at") < t, version_order())).alias("__before"),
         F.max(version_order()).alias("__after"),
         F.max("released_at").alias("__last"),
@@ -128,8 +129,8 @@ def changes_since(df: DataFrame, watermark: datetime, cell: Sequence[str] = SCRE
     kind = (F.when(F.col("__before").isNull(), F.lit("new"))
             .when(~before.eqNullSafe(after), F.lit("revised"))
             .otherwise(F.lit("unchanged")))
-    return per_cell.select(*cell, before.alias("previous_value"), after.alias("new_value"),
-                           kind.alias("change_kind"))
+    return with_texts(per_cell.select(*cell, before.alias("previous_value"), after.alias("new_value"),
+                                      kind.alias("change_kind")), cell)
 
 
 def merge_versions(current: DataFrame | None, release: DataFrame,

@@ -65,3 +65,10 @@ def test_revisions_shuffle_numbers_instead_of_texts(spark, data_root):
 
     ex = read_extracts(spark, f"{data_root}/sf0.001")
     assert _shuffles_cell_numbers(revisions(ex.monthly))
+
+
+def test_changes_shuffle_numbers_instead_of_texts(spark, data_root):
+    from skyledger.operators.releases import changes_since
+
+    ex = read_extracts(spark, f"{data_root}/sf0.001")
+    assert _shuffles_cell_numbers(changes_since(ex.monthly, datetime(2025, 1, 1)))
