@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.periods import is_mon_yy, month_key_of_valid
 from skyledger.functions.values import integer_part
 from skyledger.operators.measures import pct
-from skyledger.operators.releases import SCREENING_CELL, version_order
+from skyledger.operators.releases import SCREENING_CELL, numbered_texts, version_order
 from skyledger.plans.releases import TOTAL_PASSENGERS
 from skyledger.sources.staging import read_extracts
 from skyledger.specs import BASELINE_YEAR
@@ -35,13 +35,14 @@ def recovery_vintages(monthly: DataFrame, airports: DataFrame, dates: list[date]
     starts = [datetime.combine(d, time(), timezone.utc) for d in dates]
     # The number of the first date that sees a row.
     seen_from = sum((F.when(F.col("released_at") >= F.lit(s), 1).otherwise(0) for s in starts), F.lit(0)).alias("seen_from")
-    rows = (monthly.where(is_mon_yy("ref_date") & (F.col("released_at") < F.lit(starts[-1])))
-            .groupBy(*SCREENING_CELL, seen_from).agg(F.max(version_order()).alias("version")))
+    known = (monthly.where(is_mon_yy("ref_date") & (F.col("released_at") < F.lit(starts[-1])))
+             .select(*SCREENING_CELL, "released_at", "value", "status", (F.col("screened_traffic") == TOTAL_PASSENGERS).alias("counts")))
+    cells, with_texts = numbered_texts(known, SCREENING_CELL)
+    rows = cells.groupBy(*SCREENING_CELL, "counts", seen_from).agg(F.max(version_order()).alias("version"))
 
-    figure = F.when(F.col("screened_traffic") == TOTAL_PASSENGERS, integer_part("version.value"))
-    valued = rows.select(*SCREENING_CELL, "seen_from", figure.alias("pax"))
+    valued = rows.select(*SCREENING_CELL, "seen_from", F.when(F.col("counts"), integer_part("version.value")).alias("pax"))
     earlier = F.lag("pax").over(Window.partitionBy(*SCREENING_CELL).orderBy("seen_from"))
-    changes = valued.withColumn("earlier", earlier).groupBy("geo", month_key_of_valid("ref_date").alias("date_key"), "seen_from").agg(
+    changes = with_texts(valued.withColumn("earlier", earlier), ["geo", "ref_date"]).groupBy("geo", month_key_of_valid("ref_date").alias("date_key"), "seen_from").agg(
         F.sum(F.coalesce("pax", F.lit(0)) - F.coalesce("earlier", F.lit(0))).alias("pax"),
         F.sum(F.col("pax").isNotNull().cast("int") - F.col("earlier").isNotNull().cast("int")).alias("figures"))
 

@@ -72,3 +72,10 @@ def test_changes_shuffle_numbers_instead_of_texts(spark, data_root):
 
     ex = read_extracts(spark, f"{data_root}/sf0.001")
     assert _shuffles_cell_numbers(changes_since(ex.monthly, datetime(2025, 1, 1)))
+
+
+def test_vintages_shuffle_numbers_instead_of_texts(spark, data_root):
+    from skyledger.plans.vintages import recovery_vintages
+
+    ex = read_extracts(spark, f"{data_root}/sf0.001")
+    assert _shuffles_cell_numbers(recovery_vintages(ex.monthly, ex.airports, [date(2024, 1, 1), date(2025, 1, 1)]))
