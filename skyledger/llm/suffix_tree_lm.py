@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,101 +13,29 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.storage import stored
-from skyledger.llm.words import hash_words, pieces, split_words
+from skyledger.llm.storage import stored, stored_in_buckets
+from skyledger.llm.words import hash_words, mix, pieces, return_memory, split_words
 
-#: Tokens in the longest context; share of all training tokens that a word, or a run of them, needs to
-#: be looked at, which bounds the tree at 1 / LEAST_SHARE entries a level; part of a count left to other tokens.
-DEPTH, LEAST_SHARE, DISCOUNT = 2, 3e-6, 0.5
-
-#: Bits of a symbol's number. Frequent tokens are symbols from 1 on; 0 is any other token.
-BITS = 20
+#: Tokens in the longest context; times that a context occurs before it can be a state, however large
+#: the corpus is; part of a count left to other tokens.
+DEPTH, LEAST_TIMES, DISCOUNT = 3, 2, 0.5
 
 #: The token that ends a text, and also stands before its first word. No word has a line end in it.
 END = pa.array([b"\n"], pa.large_binary())
 
-#: Bytes of text whose words are numbered together.
-CHUNK_BYTES = 6 << 20
-
-
-def contexts(symbols: np.ndarray, length: int) -> np.ndarray:
-    """The codes of the ``length`` symbols before each place, 0 if one of them is rare or missing."""
-    code, whole = np.zeros(len(symbols), np.int64), np.ones(len(symbols), bool)
-    for k in range(1, length + 1):
-        code[k:] |= symbols[:-k] << BITS * (k - 1)
-        whole[k:] &= symbols[:-k] > 0
-        whole[:k] = False
-    return np.where(whole, code, 0)
-
-
-def token_stream(codes: np.ndarray, sizes: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of texts in a row, each between two ends, and where their tokens stand.
+#: Bytes of text whose words are numbered together; chunks whose runs are added up in one group.
+CHUNK_BYTES, GROUP_CHUNKS = 6 << 20, 4
 
-    ``codes`` are word numbers in the chunk, ``symbol`` their symbols with the end's last. A 0
-    before each text keeps contexts within it.
-    """
-    stream = np.zeros(len(codes) + 3 * len(sizes), np.int64)
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    stream[np.arange(len(codes)) + 3 * text + 2] = symbol[codes]
-    last = np.cumsum(sizes + 3) - 1
-    stream[last] = stream[last - sizes - 1] = symbol[-1]
-    told = np.ones(len(stream), bool)
-    told[last - sizes - 1] = told[last - sizes - 2] = False
-    return stream, told
-
-
-class SuffixTree:
-    """States are contexts of up to DEPTH tokens; a token is scored in the longest one that fits.
-
-    A state gives the symbols seen after it their discounted share, and shares the rest among all
-    other tokens as the next shorter state does. ``levels`` holds for each length the states, the
-    factor for other tokens, and the codes and shares of state and symbol together.
-    """
-
-    def __init__(self, root: np.ndarray, times: np.ndarray, runs: list[tuple[np.ndarray, np.ndarray]]):
-        """``root``, ``times``: chance and count of each symbol; ``runs``: for contexts of 1, 2, ...
-        symbols the sorted codes (context << BITS | symbol) and their counts."""
-        self.levels: list[tuple[np.ndarray, ...]] = []
-        known = np.arange(len(times)), times
-        for codes, count in runs:
-            if not len(codes):
-                break
-            context, first, kinds = np.unique(codes >> BITS, return_index=True, return_counts=True)
-            of, symbol = np.repeat(np.arange(len(context)), kinds), codes & (1 << BITS) - 1
-            total = known[1][np.searchsorted(known[0], context)].astype(float)
-            before = [(codes >> BITS) & (1 << BITS * n) - 1 for n in range(1, len(self.levels) + 1)]
-            shorter = self.chance(root[symbol], symbol, before)
-            share = (count - DISCOUNT) / total[of]
-            # A context is kept if its symbols diverge from what the shorter one predicts by more
-            # than the cost of its parameters, half a logarithm of its count for each.
-            gain = np.add.reduceat(count * np.log(count / total[of] / shorter), first)
-            keep = gain > kinds * np.log(total) / 2
-            if self.levels:  # a state's shorter contexts are states too
-                keep &= np.isin(context & (1 << BITS * len(self.levels)) - 1, self.levels[-1][0])
-            other = (1 - np.add.reduceat(share, first)) / np.maximum(1 - np.add.reduceat(shorter, first), 1e-9)
-            self.levels.append((context[keep], other[keep], codes[keep[of]], share[keep[of]]))
-            known = codes, count
-            if not keep.any():
-                break
+#: Sums over contexts are added up in whole numbers of this part, so that their order doesn't matter.
+PART = 1 / (1 << 10)
 
-    def chance(self, root: np.ndarray, symbol: np.ndarray, before: list[np.ndarray]) -> np.ndarray:
-        """The chance of each token: ``root`` in the empty context; ``before``: its contexts of 1, 2, ... symbols."""
-        chance, live = root.astype(float), np.arange(len(root))
-        for (states, other, codes, share), context in zip(self.levels, before, strict=False):
-            if not len(states):
-                break
-            context = context[live]
-            at = np.minimum(np.searchsorted(states, context), len(states) - 1)
-            fits = states[at] == context
-            live, context, at = live[fits], context[fits], at[fits]
-            code = context << BITS | symbol[live]
-            entry = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
-            chance[live] = np.where(codes[entry] == code, share[entry], other[at] * chance[live])
-        return chance
+_CHUNKS = "chunk long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, codes binary, keys binary, trained long"
+_ASKED = "kind int, bucket int, chunk long, keys binary, numbers binary"
+_TOLD = "kind int, bucket int, chunk long, totals binary, different long"
 
 
 def numbered_words(docs: DataFrame, held_out_part: tuple[int, int]) -> DataFrame:
-    """The documents in chunks, with hashes of each chunk's distinct words and their counts in its training texts."""
+    """The documents in chunks, with the number of each word in its chunk and hashes of the distinct words."""
     parts, held = held_out_part
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,53 +43,135 @@ def numbered_words(docs: DataFrame, held_out_part: tuple[int, int]) -> DataFrame
             words = split_words(piece.column("text"), lower=True)
             ids = piece.column("doc_id").to_pylist()
             out = np.array([zlib.crc32(str(i).encode()) % parts == held for i in ids], bool)
-            train = np.bincount(words.codes[~out[words.text_of_word()]], minlength=len(words.vocabulary))
-            keys = np.concatenate([hash_words(words.vocabulary), hash_words(END)]).view(np.int64)
+            keys = np.concatenate([hash_words(words.vocabulary), hash_words(END)])
             codes = zstandard.compress(words.codes.astype(np.int32).tobytes(), 1)
             yield pa.RecordBatch.from_arrays([
                 pa.array([TaskContext.get().partitionId() << 32 | k], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
                 pa.array([out], pa.list_(pa.bool_())), pa.array([words.counts], pa.list_(pa.int64())),
-                pa.array([codes], pa.binary()), pa.array([keys], pa.list_(pa.int64())),
-                pa.array([np.append(train, (~out).sum())], pa.list_(pa.int64()))],
-                names=["chunk", "doc_ids", "held_out", "sizes", "codes", "keys", "train"])
+                pa.array([codes], pa.binary()), pa.array([keys.tobytes()], pa.binary()),
+                pa.array([(words.counts[~out] + 1).sum()], pa.int64())],
+                names=["chunk", "doc_ids", "held_out", "sizes", "codes", "keys", "trained"])
 
-    return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        number, "chunk long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, codes binary, "
-                "keys array<long>, train array<long>"), "chunks")
+    return stored_in_buckets(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(number, _CHUNKS), "chunks", "chunk")
 
 
-def word_codes(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word numbers of a chunk and the number of words in each of its texts."""
-    codes = np.frombuffer(zstandard.decompress(batch.column("codes")[row].as_py()), np.int32)
-    return codes, batch.column("sizes")[row].values.to_numpy()
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each value among the distinct ones, and these in the order of their first places."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary.to_numpy()
 
 
-def frequent_runs(chunks: DataFrame, keys: np.ndarray, least: float) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Counts of the runs of 2, 3, ... symbols in all training texts, from ``least`` occurrences on.
+class Chunk:
+    """The tokens of some texts in a row, each text between two ends, and the sums known of their runs.
 
-    ``keys`` are the sorted hashes of the words that are symbols.
+    The sums are over the training texts of all chunks. Kind 2n: how often each run of n + 1 tokens
+    occurs. Kind 2n + 1: for each context of n tokens that is a state, the number of different tokens
+    after it, and 0 for others. ``level`` is how many levels of them are known; each level needs the
+    one before it.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                own = batch.column("keys")[row].values.to_numpy()
-                at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-                codes, sizes = word_codes(batch, row)
-                stream, told = token_stream(codes, sizes, np.where(keys[at] == own, at + 1, 0))
-                told &= np.repeat(~batch.column("held_out")[row].values.to_numpy(zero_copy_only=False), sizes + 3) & (stream > 0)
-                for length in range(1, DEPTH + 1):
-                    before = contexts(stream, length)
-                    code, times = np.unique((before << BITS | stream)[told & (before > 0)], return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(code), length), pa.int32()), pa.array(code), pa.array(times)],
-                        names=["length", "code", "times"])
-
-    counted = chunks.select("codes", "sizes", "held_out", "keys").mapInArrow(count, "length int, code long, times long")
-    often = counted.groupBy("length", "code").agg(F.sum("times").alias("times")).where(F.col("times") >= least).toArrow()
-    length, code, times = (often.column(c).to_numpy() for c in ("length", "code", "times"))
-    order = np.lexsort([code, length])
-    cuts = np.searchsorted(length[order], np.arange(2, DEPTH + 1))
-    return list(zip(np.split(code[order], cuts), np.split(times[order], cuts), strict=True))
+
+    def __init__(self, batch: pa.RecordBatch, row: int, level: int, buckets: int):
+        self.level, self.buckets = level, buckets
+        self.sizes = batch.column("sizes")[row].values.to_numpy()
+        self.keys = np.frombuffer(batch.column("keys")[row].as_buffer(), np.uint64)
+        tokens = self.sizes + 2
+        last = np.cumsum(tokens) - 1
+        self.place = np.arange(tokens.sum()) - np.repeat(last - tokens + 1, tokens)
+        self.told = self.place > 0
+        inner = self.told.copy()
+        inner[last] = False
+        self.word = np.full(len(self.place), len(self.keys) - 1, np.int32)
+        self.word[inner] = np.frombuffer(zstandard.decompress(batch.column("codes")[row].as_buffer()), np.int32)
+        self.train = self.told & np.repeat(~batch.column("held_out")[row].values.to_numpy(zero_copy_only=False), tokens)
+        self.answers: dict[int, list] = {}
+        for answer in sorted(batch.column("answers")[row].as_py(), key=lambda a: a["bucket"]):
+            self.answers.setdefault(answer["kind"], []).append(answer["totals"])
+
+    def totals(self, kind: int, keys: np.ndarray) -> np.ndarray:
+        """The sums of a kind for the keys that this chunk has asked for."""
+        known = np.zeros(len(keys), np.int64)
+        if len(keys):
+            known[dealt(keys, self.buckets)[0]] = np.frombuffer(b"".join(map(zstandard.decompress, self.answers[kind])), np.int64)
+        return known
+
+    def follow(self, places: int) -> tuple[np.ndarray, np.ndarray, dict[int, tuple[np.ndarray, np.ndarray]]]:
+        """Each place's count and its chance in the longest context known to be a state, and by kind the
+        keys and this chunk's own numbers for the sums of the next level."""
+        run, keys = self.word, self.keys  # the number of the run that ends at each place, -1 if its context is rare
+        if not self.level:
+            return run, run, {0: (keys, np.bincount(run[self.train], minlength=len(keys))[:, None])}
+        times = self.totals(0, keys)
+        seen, chance = times[run], (times[run] + 1) / places
+        shorter = live = self.told  # whether the contexts of n - 2 and of n - 1 tokens are states
+        asked = {}
+        for n in range(1, DEPTH + 1):
+            # The longest runs are no contexts, so they matter only after states.
+            at = np.flatnonzero((self.place >= n) & shorter if n == DEPTH else self.place >= n)
+            at = at[run[at - 1] >= 0]
+            at = at[times[run[at - 1]] >= LEAST_TIMES]
+            of, runs = numbered(mix(keys[run[at - 1]] * np.uint64(0x9E3779B97F4A7C15) + self.keys[self.word[at]]))
+            if self.level == n:
+                asked[2 * n] = runs, np.bincount(of[self.train[at]], minlength=len(runs))[:, None]
+                break
+            count = self.totals(2 * n, runs)
+            on = live[at]
+            here, found = at[on], count[of[on]]
+            context = run[here - 1]
+            total = times[context]
+            used = np.zeros(len(keys), bool)
+            used[context] = True
+            if self.level == n + 1:
+                own = self.train[here]
+                # By how much the tokens after a context diverge from what the shorter one predicts, less the cost of its
+                # parameters, half a logarithm of its count for each different token. One seen once may be chance: no gain.
+                times_seen = found[own]
+                once, again = 1 / times_seen, np.maximum(times_seen - DISCOUNT, 1)
+                gain = np.where(times_seen > 1, np.log(again / total[own] / chance[here[own]]), 0) - once * np.log(total[own]) / 2
+                sums = np.stack([np.bincount(context[own], x, len(keys))[used] for x in (once, gain)], 1)
+                asked[2 * n + 1] = keys[used], np.rint(sums / PART).astype(np.int64)
+                shorter, live = live, np.zeros(len(live), bool)
+            else:
+                different = np.zeros(len(keys), np.int64)
+                different[used] = self.totals(2 * n + 1, keys[used])
+                different = different[context]
+                state = different > 0
+                here, found, total = here[state], found[state], total[state]
+                chance[here] = (np.maximum(found - DISCOUNT, 0) + DISCOUNT * different[state] * chance[here]) / total
+                shorter, live = live, np.zeros(len(live), bool)
+                live[here] = True  # a state's shorter contexts are states too
+            run = np.full(len(run), -1, np.int32)
+            run[at] = of
+            keys, times = runs, count
+        return seen, chance, asked
+
+
+def dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that deals keys into buckets, the buckets that get some, and where each but the first starts."""
+    bucket = (keys >> np.uint64(48)).astype(np.uint16) % np.uint16(buckets)
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order]
+    starts = np.flatnonzero(np.diff(bucket)) + 1
+    return order, bucket[np.concatenate([[0], starts])] if len(bucket) else bucket, starts
+
+
+def add_up(asked: pa.Table) -> pa.Table:
+    """The totals of one bucket's numbers by key, for each chunk in the order of its own keys."""
+    return_memory()
+    raw = [np.frombuffer(k.as_buffer(), np.uint8).reshape(-1, 6) for k in asked.column("keys")]
+    keys = np.zeros((sum(map(len, raw)), 8), np.uint8)
+    np.concatenate(raw, out=keys[:, :6])
+    of, different = numbered(keys.view(np.uint64)[:, 0])
+    numbers = np.concatenate([np.frombuffer(zstandard.decompress(n.as_buffer()), np.int64).reshape(len(k), -1)
+                              for k, n in zip(raw, asked.column("numbers"), strict=True)])
+    totals, *gain = (np.bincount(of, column, len(different)) for column in numbers.T)
+    if gain:  # these are contexts
+        totals = np.where(gain[0] > 0, np.maximum(np.rint(totals * PART), 1), 0)
+    totals = totals.astype(np.int64)
+    parts = np.split(totals[of], np.cumsum([len(k) for k in raw])[:-1])
+    return pa.table({
+        "kind": asked.column("kind"), "bucket": asked.column("bucket"), "chunk": asked.column("chunk"),
+        "totals": pa.array([zstandard.compress(p.tobytes(), 1) for p in parts], pa.binary()),
+        "different": pa.array([int((totals > 0).sum()), *[0] * (len(parts) - 1)], pa.int64())})
 
 
 def suffix_tree_scores(docs: DataFrame, held_out_part: tuple[int, int] = (7, 2)) -> DataFrame:
@@ -169,57 +180,65 @@ def suffix_tree_scores(docs: DataFrame, held_out_part: tuple[int, int] = (7, 2))
     Documents whose crc32 of the doc_id as text leaves ``held_out_part[1]`` when divided by
     ``held_out_part[0]`` are held out. Tokens are the words without case (A-Z) and the text's end.
     A text's probability is the product of its tokens' probabilities, each in the longest context
-    that is a state of the tree. The empty context has add-one counts with a place for unseen words.
+    that is a state of the tree. A state gives the tokens seen after it their discounted share, and
+    shares the rest among all tokens as the next shorter state does. The empty context has add-one
+    counts with a place for unseen words.
 
-    All counts come from all training texts. The tree and its symbols are bounded by ``LEAST_SHARE``.
-    The vocabulary isn't, as it grows with the corpus: a chunk of documents asks for the counts of
-    its own words, and no task or broadcast holds all of them.
+    The tree grows with the corpus: every context of up to ``DEPTH`` tokens that occurs at least
+    ``LEAST_TIMES`` times can be a state, and all tokens after it count. No task or broadcast holds
+    the tree. Chunks of documents ask for the totals of their own words, runs and contexts, which
+    are added up in groups by their hashes, a level of the tree at a time.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens, base_score
     (log10 probability under the empty context alone) and score. A null or empty text is its end
     alone. Repeated rows count and are scored each. Other columns are left out.
     """
-    spark = docs.sparkSession
     chunks = numbered_words(docs, held_out_part)
-    entries = chunks.select("chunk", F.posexplode(F.arrays_zip("keys", "train")).alias("at", "entry"))
-    vocabulary = stored(entries.groupBy(F.col("entry.keys").alias("key")).agg(F.sum("entry.train").alias("count")), "vocabulary")
-    seen = vocabulary.agg(F.sum("count").alias("n"), F.count_if(F.col("count") > 0).alias("v")).first()
-    tokens, places = seen["n"] or 0, (seen["n"] or 0) + seen["v"] + 1
-
-    least = max(tokens * LEAST_SHARE, 2)
-    frequent = vocabulary.where(F.col("count") >= least).orderBy("key").toArrow()
-    keys, times = (frequent.column(c).to_numpy() for c in ("key", "count"))
-    times = np.concatenate([[0], times])
-    runs = frequent_runs(chunks, keys, least) if len(keys) else []
-    tree = spark.sparkContext.broadcast(SuffixTree((times + 1) / places, times, runs))
-    numbers = spark.createDataFrame(pa.table({"key": keys, "symbol": np.arange(1, len(keys) + 1)}))
-
-    known = vocabulary.join(F.broadcast(numbers), "key", "left").select(
-        "key", "count", F.coalesce("symbol", F.lit(0)).cast("int").alias("symbol"))
-    asked = entries.select("chunk", "at", F.col("entry.keys").alias("key"))
-    answers = asked.join(known, "key").groupBy("chunk").agg(F.collect_list(F.struct("at", "count", "symbol")).alias("answers"))
+    size = chunks.agg(F.count(F.lit(1)).alias("chunks"), F.sum("trained").alias("tokens")).first()
+    tokens, places = size["tokens"] or 0, 1
+    buckets = min(max(size["chunks"] // GROUP_CHUNKS, 1), 1 << 15)
+
+    def ask(level: int, places: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
+        for batch in batches:
+            for row in range(batch.num_rows):
+                for kind, (keys, numbers) in Chunk(batch, row, level, buckets).follow(places)[2].items():
+                    order, filled, starts = dealt(keys, buckets)
+                    short = keys[order].view(np.uint8).reshape(-1, 8)[:, :6]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(len(filled), kind), pa.int32()), pa.array(filled, pa.int32()),
+                        pa.array([batch.column("chunk")[row].as_py()] * len(filled), pa.int64()),
+                        pa.array([k.tobytes() for k in np.split(short, starts)][:len(filled)], pa.binary()),
+                        pa.array([zstandard.compress(n.tobytes(), 1) for n in np.split(numbers[order], starts)][:len(filled)], pa.binary())],
+                        names=["kind", "bucket", "chunk", "keys", "numbers"])
+        return_memory()
+
+    asking, answers = chunks.withColumn("answers", F.expr("cast(array() as array<struct<kind:int,bucket:int,totals:binary>>)")), []
+    for level in range(DEPTH + 2):
+        asked = asking.mapInArrow(partial(ask, level, places), _ASKED)
+        answers.append(stored(asked.groupBy("kind", "bucket").applyInArrow(add_up, _TOLD), "totals"))
+        if not level:
+            places = tokens + (answers[0].agg(F.sum("different")).first()[0] or 0) + 1
+        told = reduce(DataFrame.unionAll, answers).groupBy("chunk").agg(
+            F.collect_list(F.struct("kind", "bucket", "totals")).alias("answers"))
+        asking = chunks.join(told, "chunk")
 
     def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         for batch in batches:
             for row in range(batch.num_rows):
-                answer = batch.column("answers")[row].values
-                at = answer.field("at").to_numpy()
-                count, symbol = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-                count[at], symbol[at] = answer.field("count").to_numpy(), answer.field("symbol").to_numpy()
-                codes, sizes = word_codes(batch, row)
-                stream, told = token_stream(codes, sizes, symbol)
-                before = [contexts(stream, n)[told] for n in range(1, DEPTH + 1)]
-                seen = count[np.insert(codes, np.cumsum(sizes), len(at) - 1)]
-                root = (seen + 1) / places
-                chance = tree.value.chance(root, stream[told], before)
+                chunk = Chunk(batch, row, DEPTH + 2, buckets)
+                seen, chance, _ = chunk.follow(places)
+                seen, chance, sizes = seen[chunk.told], chance[chunk.told], chunk.sizes
                 text = np.repeat(np.arange(len(sizes)), sizes + 1)
-                n_known, base, score = (np.bincount(text, v, len(sizes)) for v in (seen > 0, np.log10(root), np.log10(chance)))
+                n_known, base, score = (np.bincount(text, v, len(sizes)) for v in (seen > 0, np.log10((seen + 1) / places), np.log10(chance)))
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_ids")[row].values, batch.column("held_out")[row].values, pa.array(sizes + 1),
                     pa.array(n_known.astype(np.int64)), pa.array(np.full(len(sizes), tokens, np.int64)),
                     pa.array(base), pa.array(score)],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        return_memory()
 
-    return chunks.select("chunk", "doc_ids", "held_out", "sizes", "codes").join(answers, "chunk").mapInArrow(
+    return asking.mapInArrow(
         score_texts, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                      "base_score double, score double")

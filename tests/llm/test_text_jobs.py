@@ -6,14 +6,15 @@ import hashlib
 import math
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import decontamination, substring_dedup
+from skyledger.llm import decontamination, substring_dedup, suffix_tree_lm
 from skyledger.llm.components import connected_components
 from skyledger.llm.decontamination import contaminated_documents
 from skyledger.llm.html_text import main_text, page_blocks
@@ -95,6 +96,40 @@ def test_suffix_tree_scores_held_out_text_better_than_counts_alone(spark):
     assert (held.score > held.base_score + 0.2 * held.n_tokens).all()
 
 
+def test_rare_contexts_are_states_of_a_large_corpus_as_in_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree_lm, "CHUNK_BYTES", 300_000)
+    # Made-up texts: four that occur twice and one that occurs once, among 900,000 other words. Only two words together tell the next.
+    rare = [" ".join(f"r{k}x{w} and" for w in range(50)) for k in range(5)]
+    rows = [*enumerate(rare + rare[:4]), *((100 + i, prose(500 + i, 9000)) for i in range(100))]
+    out = suffix_tree_scores(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).toPandas().set_index("doc_id")
+    tokens = {i: (None, *t.split(), "\n") for i, t in rows}
+    after = defaultdict(Counter)
+    for i, t in tokens.items():
+        for at in range(1, 0 if out.held_out[i] else len(t)):
+            for n in range(min(at, 3) + 1):
+                after[t[at - n:at]][t[at]] += 1
+    places = sum(after[()].values()) + len(after[()]) + 1
+
+    @cache
+    def is_state(context):
+        total = sum(after[context].values())
+        if total < 2 or len(context) > 1 and not is_state(context[1:]):
+            return False
+        gain = sum(n * math.log((n - 0.5) / total / chance(context[1:], w)) for w, n in after[context].items() if n > 1)
+        return gain > len(after[context]) * math.log(total) / 2
+
+    def chance(context, word):
+        if not context:
+            return (after[()][word] + 1) / places
+        shorter, seen = chance(context[1:], word), after[context]
+        return (max(seen[word] - 0.5, 0) + 0.5 * len(seen) * shorter) / sum(seen.values()) if is_state(context) else shorter
+
+    assert is_state(("r0x1", "and")) or is_state(("r1x1", "and"))
+    for i in (*range(9), 100):
+        t = tokens[i]
+        assert out.score[i] == pytest.approx(sum(math.log10(chance(t[max(at - 3, 0):at], t[at])) for at in range(1, len(t))), rel=1e-4)
+
+
 def test_bins_use_each_piece_once_and_reach_the_bound():
     counts = np.bincount([60, 40, 50, 50, 70, 20, 10, 30, 30, 40], minlength=101)
     bins = complete_bins(counts, 100)
