@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from skyledger.llm.words import pieces
 
 #: Tokens of the shortest run that counts as boilerplate, the fewest different pages of a host and the
-#: least share of them that it stands on, and pages compared at a time.
-RUN_TOKENS, RUN_PAGES, RUN_SHARE, BLOCK_PAGES = 8, 3, 0.2, 2_000
+#: least share of them that it stands on, the same within marked articles, and pages compared at a time.
+RUN_TOKENS, RUN_PAGES, RUN_SHARE, ARTICLE_SHARE, BLOCK_PAGES = 8, 3, 0.2, 0.5, 2_000
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|noscript|template|textarea|title|svg|iframe)\b(?:"[^"]*"|'[^']*'|[^'">])*>.*?(?:</\1\s*>|\Z)"""
@@ -108,16 +108,17 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
     return [b for b, a in blocks if labelled[a] <= most and (a or not marked)], marked
 
 
-def repeated_tokens(streams: list[list[str]], page: np.ndarray) -> np.ndarray:
+def repeated_tokens(streams: list[list[str]], page: np.ndarray, share: np.ndarray) -> np.ndarray:
     """Which tokens of the joined streams lie in a long run that enough of the pages share.
 
     A stream is a block of text and ``page`` rises with its page; runs don't go on into the next block.
+    ``share`` is for each stream the least share of all pages that counts as enough.
 
     Sorts all suffixes by their first tokens, doubling how many count until the run's length is
     reached. Suffixes that agree on a whole run are then neighbours in the suffix array.
     """
     stream = np.repeat(np.arange(len(streams)), [len(s) for s in streams])
-    _, rank = np.unique(np.array([t for s in streams for t in s], object).astype(str), return_inverse=True)
+    rank = pa.array([t for s in streams for t in s], pa.string()).dictionary_encode().indices.to_numpy()
     width, n = 1, len(rank)
     while width < RUN_TOKENS:
         step = min(width, RUN_TOKENS - width)
@@ -134,8 +135,8 @@ def repeated_tokens(streams: list[list[str]], page: np.ndarray) -> np.ndarray:
     new_page = new_run.copy()
     new_page[1:] |= page[stream[order[1:]]] != page[stream[order[:-1]]]
     run = np.cumsum(new_run) - 1
-    least = max(RUN_PAGES, RUN_SHARE * len(np.unique(page)))
-    shared = order[np.bincount(run, new_page)[run] >= least] if len(order) else order
+    least = np.maximum(RUN_PAGES, share * len(np.unique(page)))
+    shared = order[np.bincount(run, new_page)[run] >= least[stream[order]]] if len(order) else order
     change = np.zeros(n + 1, np.int64)
     np.add.at(change, shared, 1)
     np.add.at(change, shared + RUN_TOKENS, -1)
@@ -146,11 +147,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     """Extract the main text of ``pages`` (page_id, url, html), one row for each.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out
-    by their elements and labels. Where an article or main element holds most of a page, that is the text. Elsewhere runs
-    of tokens that a fifth of the host's pages share, and at least three, are boilerplate too: the
-    token streams of the pages are joined, a suffix array finds the runs, and the others are kept.
-    Pages with the same text count once, so copies of an article don't remove it, and articles that
-    are marked stay whole. A host with very many pages is compared in evenly mixed blocks of about
+    by their elements and labels. Where an article or main element holds most of a page, only that can be
+    the text. Runs of tokens that a fifth of the host's pages share, and at least three, are boilerplate
+    too: the token streams of the pages are joined, a suffix array finds the runs, and the others are
+    kept. Within marked articles, where passages may be quoted, it takes half of the pages. Pages with
+    the same text count once, so copies of an article don't remove it. A host with very many pages is compared in evenly mixed blocks of about
     ``BLOCK_PAGES``, on each of which boilerplate has about the same share.
 
     Returns page_id, url, text (blocks in page order joined by one space) and n_chars. A null or
@@ -172,14 +173,19 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     def keep_unique(table: pa.Table) -> pa.Table:
         texts, marked = table.column("text").to_pylist(), table.column("marked").to_pylist()
-        if not all(marked):
-            different = list(dict.fromkeys(texts))
-            blocks = [t.split("\n") for t in different]
-            page = np.repeat(np.arange(len(blocks)), [len(b) for b in blocks])
-            repeated = iter(repeated_tokens([b.split(" ") for own in blocks for b in own], page).tolist())
-            kept = {t: " ".join([w for b in own for w in b.split(" ") if not next(repeated)]) for t, own in zip(different, blocks, strict=True)}
-            texts = [t if m else kept[t] for t, m in zip(texts, marked, strict=True)]
-        texts = [t.replace("\n", " ") for t in texts]
+        articles = {t for t, m in zip(texts, marked, strict=True) if m}
+        different = list(dict.fromkeys(texts))
+        blocks = [t.split("\n") for t in different]
+        counts = [len(b) for b in blocks]
+        share = np.repeat([ARTICLE_SHARE if t in articles else RUN_SHARE for t in different], counts)
+        streams = [b.split(" ") for own in blocks for b in own]
+        repeated = repeated_tokens(streams, np.repeat(np.arange(len(blocks)), counts), share)
+        ends, streams = np.cumsum([len(s) for s in streams])[np.cumsum(counts) - 1], iter(streams)
+        kept = {}
+        for text, own, gone in zip(different, blocks, np.split(repeated, ends[:-1]), strict=True):
+            words = [w for _ in own for w in next(streams)]
+            kept[text] = " ".join(w for w, g in zip(words, gone.tolist(), strict=True) if not g) if gone.any() else text.replace("\n", " ")
+        texts = [kept[t] for t in texts]
         return pa.table({"page_id": table.column("page_id"), "url": table.column("url"), "text": pa.array(texts, pa.string()),
                          "n_chars": pa.array([len(t) for t in texts], pa.int64())})
 

@@ -295,6 +295,16 @@ def test_copied_articles_stay_and_common_notices_go(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_notices_without_labels_go_from_marked_articles(spark):
+    # Made-up pages: a notice within all ten articles, a passage that three of them quote, and one article that stands on four pages.
+    notice = "This site keeps your settings for thirty days after each visit"
+    quoted, copied = prose(70, 20), prose(71, 40)
+    bodies = [f"{prose(80 + k, 30)} {quoted}" for k in range(3)] + [prose(90 + k, 30) for k in range(6)] + [copied] * 4
+    rows = [(k, "http://c.example/", f"<article><p>{b}</p><div>{notice}</div></article>") for k, b in enumerate(bodies)]
+    out = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out == dict(enumerate(bodies))
+
+
 def test_kept_text_hash_is_stable(docs):
     row = without_repeated_passages(docs).where("doc_id = 8").select(F.sha2("kept_text", 256)).first()
     assert row[0] == hashlib.sha256(b"Only four words here").hexdigest()
