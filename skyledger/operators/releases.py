@@ -61,11 +61,17 @@ def numbered_texts(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Ca
     return swap(df, short, "text", "number"), with_texts
 
 
-def latest_versions(df: DataFrame, cell: Sequence[str] = SCREENING_CELL) -> DataFrame:
-    """One row per cell: its latest value, status and release time, and its number of rows."""
+def latest_numbered(df: DataFrame, cell: Sequence[str] = SCREENING_CELL) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """``latest_versions`` with numbers for the cell's texts, and the function that puts the texts back."""
     rows, with_texts = numbered_texts(df, cell)
     latest = rows.groupBy(*cell).agg(F.max(version_order()).alias("__v"), F.count(F.lit(1)).alias("versions"))
-    return with_texts(latest.select(*cell, "__v.value", "__v.status", "__v.released_at", "versions"), cell)
+    return latest.select(*cell, "__v.value", "__v.status", "__v.released_at", "versions"), with_texts
+
+
+def latest_versions(df: DataFrame, cell: Sequence[str] = SCREENING_CELL) -> DataFrame:
+    """One row per cell: its latest value, status and release time, and its number of rows."""
+    latest, with_texts = latest_numbered(df, cell)
+    return with_texts(latest, cell)
 
 
 def repeated_cells(df: DataFrame, cell: Sequence[str] = SCREENING_CELL) -> DataFrame:

@@ -18,12 +18,12 @@ from skyledger.functions.values import integer_part
 from skyledger.operators.checks import union_all
 from skyledger.operators.measures import pct
 from skyledger.operators.raking import rake
-from skyledger.operators.releases import latest_versions
+from skyledger.operators.releases import latest_numbered, latest_versions
 from skyledger.operators.reshape import attach_dimension, bounded_broadcast, pivot_metrics
 from skyledger.operators.seasonal import decompose, linear_fit, robust_scores, seasonal_factors
 from skyledger.plans.recovery import recovery_rows, route_mix_rows, same_month_recovery_rows
-from skyledger.plans.star import build_star, dim_airport, store
-from skyledger.sources.staging import Extracts, read_extracts
+from skyledger.plans.star import build_star, dim_airport, monthly_counted, monthly_fact_from_per_name, monthly_per_name, store
+from skyledger.sources.staging import Extracts, read_extracts, short_scans
 from skyledger.specs import (
     ANNUAL_FIRST_YEAR,
     ANNUAL_LAST_YEAR,
@@ -105,6 +105,19 @@ def latest_published(ex: Extracts) -> Extracts:
     return Extracts(monthly=latest_versions(ex.monthly), airports=ex.airports)
 
 
+def latest_monthly(ex: Extracts, measure: str = "total_pax") -> DataFrame:
+    """One measure of the monthly airport fact, from screening figures as last published.
+
+    The figures are added up by the numbers of their area names, and the names follow afterwards: the
+    shuffle before the sum has a row for nearly every figure, as a month's figures lie in many tasks.
+    """
+    latest, with_texts = latest_numbered(ex.monthly)
+    per_name = monthly_per_name(monthly_counted(with_texts(latest, ["ref_date", "screened_traffic"])))
+    fact = monthly_fact_from_per_name(with_texts(per_name, ["geo"]), ex.airports)
+    with short_scans(fact.sparkSession):
+        return fact.select("airport_id", "date_key", measure).checkpoint()
+
+
 def seasonal_rows(monthly: DataFrame, measure: str = "total_pax") -> DataFrame:
     return decompose(monthly.select("airport_id", "date_key", measure), ["airport_id"], measure,
                      exclude_years=UNSEASONAL_YEARS)
@@ -112,8 +125,7 @@ def seasonal_rows(monthly: DataFrame, measure: str = "total_pax") -> DataFrame:
 
 def seasonal_adjustment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly passengers per airport with trend, seasonal factor and seasonally adjusted value."""
-    ex = latest_published(read_extracts(spark, sf_dir))
-    out = seasonal_rows(build_star(ex).monthly)
+    out = seasonal_rows(latest_monthly(read_extracts(spark, sf_dir)))
     return out.select("airport_id", "date_key", "total_pax", F.col("trend").alias("trend_pax"),
                       "seasonal_factor", F.col("adjusted").alias("adjusted_pax"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.raking import rake
 from skyledger.operators.seasonal import decompose, linear_fit, robust_scores
-from skyledger.plans import analytics
+from skyledger.plans import analytics, star
 from skyledger.plans.recovery import recovery_rows
 from skyledger.plans.star import annual_fact, dim_airport, monthly_fact, store
 from skyledger.sources.staging import Extracts, read_extracts
@@ -172,3 +172,18 @@ def test_anomalies_work_out_published_figures_once(spark, data_root, monkeypatch
     monkeypatch.setattr(analytics, "store", keep, raising=False)
     assert analytics.traffic_anomaly_detection(spark, f"{data_root}/sf0.001").count()
     assert stored == ["published_figures"]
+
+
+def test_monthly_models_add_up_figures_by_area_numbers(spark, data_root, monkeypatch):
+    kinds, pivot = [], star.pivot_metrics
+
+    def seen(df, *args):
+        kinds.append(df.schema["geo"].dataType.typeName())
+        return pivot(df, *args)
+
+    monkeypatch.setattr(star, "pivot_metrics", seen)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    assert analytics.seasonal_adjustment(spark, f"{data_root}/sf0.001").count()
+    assert kinds == ["long"]  # names would make the shuffled rows several times as long
+    assert spark.conf.get(setting) == before
