@@ -159,8 +159,7 @@ def forecast_rows(monthly: DataFrame) -> DataFrame:
 def forecast_monthly_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Twelve months ahead per airport: linear trend of the adjusted series times seasonality,
     against the same month of 2019."""
-    ex = latest_published(read_extracts(spark, sf_dir))
-    return forecast_rows(build_star(ex).monthly)
+    return forecast_rows(latest_monthly(read_extracts(spark, sf_dir)))
 
 
 def suppressed_cells(monthly_extract: DataFrame, airports: DataFrame) -> DataFrame:

@@ -184,6 +184,7 @@ def test_monthly_models_add_up_figures_by_area_numbers(spark, data_root, monkeyp
     monkeypatch.setattr(star, "pivot_metrics", seen)
     setting = "spark.sql.files.maxPartitionBytes"
     before = spark.conf.get(setting)
-    assert analytics.seasonal_adjustment(spark, f"{data_root}/sf0.001").count()
-    assert kinds == ["long"]  # names would make the shuffled rows several times as long
+    for query in (analytics.seasonal_adjustment, analytics.forecast_monthly_traffic):
+        assert query(spark, f"{data_root}/sf0.001").count()
+    assert kinds == ["long", "long"]  # names would make the shuffled rows several times as long
     assert spark.conf.get(setting) == before
