@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.words import Words, pieces, split_words
+from skyledger.llm.words import Words, pieces, return_memory, split_words
 
 #: Labelled documents the models learn from at most, chosen by a hash of doc_id. All documents are scored.
 TRAINING_DOCUMENTS = 16_000
@@ -24,6 +24,9 @@ MODEL_WORDS, LEAST_DOCUMENTS, FOLDS = 512, 8, 4
 #: keeps out words that differ by chance; strength of the ridge penalty.
 LEAST_DIFFERENCE, RIDGE = 4.0, 0.1
 
+#: Training documents whose inputs are written out as numbers at a time; until then a word takes one byte.
+FITTED_TOGETHER = 1_000
+
 
 #: The ASCII characters that are neither letters nor digits.
 SIGNS = bytes(c for c in range(128) if not chr(c).isalnum())
@@ -86,17 +89,20 @@ def fit(texts: np.ndarray, codes: np.ndarray, known: np.ndarray, earlier: np.nda
     column = np.full(len(known), -1, np.int32)
     column[chosen] = np.arange(len(chosen))
     used = column[codes] >= 0
-    inputs = np.zeros((len(truth), len(chosen) + earlier.shape[1] + 1))
-    inputs[texts[used], column[codes[used]]] = 1
-    inputs[:, len(chosen):-1] = earlier
-    inputs[:, -1] = 1
-    penalty = np.full(inputs.shape[1], RIDGE)
+    words = np.zeros((len(truth), len(chosen)), bool)
+    words[texts[used], column[codes[used]]] = True
+    width = len(chosen) + earlier.shape[1] + 1
+    penalty = np.full(width, RIDGE)
     penalty[-1] = 1e-6
-    weights = np.zeros(inputs.shape[1])
+    weights = np.zeros(width)
     for _ in range(12):  # Newton steps; the penalty keeps them stable
-        chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        slope = inputs.T @ (chance - truth) + penalty * weights
-        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + np.diag(penalty)
+        slope, curve = penalty * weights, np.diag(penalty)
+        for start in range(0, len(truth), FITTED_TOGETHER):
+            rows = slice(start, start + FITTED_TOGETHER)
+            inputs = np.column_stack([words[rows], earlier[rows], np.ones(len(truth[rows]))])
+            chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
+            slope = slope + inputs.T @ (chance - truth[rows])
+            curve = curve + (inputs * (chance * (1 - chance))[:, None]).T @ inputs
         step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-4:
@@ -158,11 +164,14 @@ def train_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: dict[st
     known, present = np.unique(features, return_counts=True)
     codes = np.searchsorted(known, features).astype(np.int32)
     del sets, features
+    return_memory()
     # Words in too few documents can't be chosen by any model.
     common = present >= LEAST_DOCUMENTS
     kept = common[codes]
     codes = (np.cumsum(common, dtype=np.int32) - 1)[codes[kept]]
-    return fit_chain(texts[kept], codes, known[common], truth[order])
+    chain = fit_chain(texts[kept], codes, known[common], truth[order])
+    return_memory()
+    return chain
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, categories: dict[str, str], threshold: float = 0.5) -> DataFrame:

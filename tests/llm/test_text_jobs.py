@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -25,7 +26,7 @@ from skyledger.llm.substring_dedup import without_repeated_passages
 from skyledger.llm.suffix_tree_lm import suffix_tree_scores
 from skyledger.llm.token_store import EncodedIds, encode_ids, read_token_store, write_token_store
 from skyledger.llm.tokens import WordTokenizer, tokenizer_path
-from skyledger.llm.toxicity import toxicity_scores, word_features
+from skyledger.llm.toxicity import fit, toxicity_scores, word_features
 from skyledger.llm.vector_search import nearest_vectors
 from skyledger.llm.words import split_words
 
@@ -177,6 +178,19 @@ def test_toxicity_on_held_out_documents(spark):
     assert none.where("toxic").count() == 0
 
 
+def test_toxicity_model_is_fitted_in_little_memory():
+    # Made-up training data: 400 words, each of which stands in more marked texts than others.
+    random = np.random.default_rng(4)
+    truth = (np.arange(12_000) % 2).astype(float)
+    texts, codes = np.nonzero(random.random((12_000, 400)) < 0.02 + 0.02 * truth[:, None])
+    tracemalloc.start()
+    model = fit(texts, codes, np.arange(400, dtype=np.uint64), np.zeros((12_000, 0)), truth)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25e6
+    assert len(model.features) > 350 and (model.weights > 0).mean() > 0.9
+
+
 def test_toxicity_words_lose_all_outer_signs():
     # Made-up spellings of a made-up insult.
     same = split_words(pa.array(["insult Insult### ***insult*** $insult$_ “insult” ¡insult… insult\u2757\ufe0f"]))
